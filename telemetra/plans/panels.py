@@ -835,7 +835,7 @@ def property_pivot(spark: SparkSession, folder: str, metric: str = PROPERTY_METR
     for i, nm in enumerate(names):
         texts = F.array_sort(F.collect_set(F.when(F.col("prop") == nm, F.col("info_value"))))
         if numeric:
-            one = F.when(F.size(texts) == 1, F.round(F.try_cast(texts[0], "double"), 1))
+            one = F.when(F.size(texts) == 1, F.round(texts[0].try_cast("double"), 1))
             aggs.append(one.alias(f"p_{i + 1}"))
         else:
             aggs.append(texts.alias(f"p_{i + 1}"))
