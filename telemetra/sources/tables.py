@@ -40,3 +40,18 @@ def registry(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_rules(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RULES)
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) to stream a dataset that may be a single file.
+
+    A file source streams a folder; a single landed file is streamed as its
+    folder with a name filter, so new files of the same name pattern are
+    picked up too.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return str(hpath.getParent().toString()), hpath.getName()
+    return path, None
