@@ -106,7 +106,7 @@ def _prefixes(df: DataFrame, path_col: str) -> DataFrame:
 
 
 def match_lists(paths: DataFrame, lists: DataFrame) -> DataFrame:
-    """Longest list prefix of each (module, path): list_path and keys (C5 semantics).
+    """Longest list prefix of each (module, path): list_path and keys.
 
     `paths` has module and path ('/'-rooted). A prefix matches a catalog list
     of the same module when it equals, or ends with, the list path. Without
@@ -141,7 +141,7 @@ def _is_list(seg: Column, nxt: Column) -> Column:
 
 
 def ancestor_keys(paths: DataFrame, lists: DataFrame) -> DataFrame:
-    """Keys of every list along each (module, path), outermost first (C6, with C8 inference).
+    """Keys of every list along each (module, path), outermost first, with inference for unmodelled paths.
 
     Modules present in `lists` use its list paths; other modules infer lists
     and keys from segment names. Returns module, path, list_path (deepest
@@ -172,7 +172,7 @@ def ancestor_keys(paths: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def key_names(paths: DataFrame, lists: DataFrame) -> DataFrame:
-    """Key names usable at each (module, path): deepest-list keys united with ancestor keys (C7)."""
+    """Key names usable at each (module, path): deepest-list keys united with ancestor keys."""
     a = match_lists(paths, lists).select("module", "path", F.col("keys").alias("k1"))
     b = ancestor_keys(paths, lists).select("module", "path", F.col("keys").alias("k2"))
     return a.join(b, ["module", "path"]).select(

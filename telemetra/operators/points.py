@@ -70,7 +70,7 @@ def with_key_columns(pts: DataFrame, keys: Mapping[str, str]) -> DataFrame:
 
 def latest_values(pts: DataFrame, metrics: Sequence[str], by: Sequence[str | Column],
                   names: Sequence[str] | None = None, value: str = "value") -> DataFrame:
-    """A1: per group, the value of each metric's latest row; metrics are independent."""
+    """per group, the value of each metric's latest row; metrics are independent."""
     names = names or [f"m_{i + 1}" for i in range(len(metrics))]
     aggs = [latest_of(value, F.col("metric_name") == m).alias(n) for m, n in zip(metrics, names)]
     return pts.filter(F.col("metric_name").isin(list(metrics))).groupBy(*by).agg(*aggs)
@@ -78,7 +78,7 @@ def latest_values(pts: DataFrame, metrics: Sequence[str], by: Sequence[str | Col
 
 def bucket_means(pts: DataFrame, metrics: Sequence[str], by: Sequence[str | Column],
                  seconds: int = 300, names: Sequence[str] | None = None) -> DataFrame:
-    """A2 (avg): per bucket and group, the mean of each metric, NaN as missing."""
+    """per bucket and group, the mean of each metric, NaN as missing."""
     names = names or [f"m_{i + 1}" for i in range(len(metrics))]
     pts = distinct_points(pts.filter(F.col("metric_name").isin(list(metrics))))
     pts = pts.withColumn("bucket", time_bucket("ts", seconds)).withColumn("v", nan_to_null("value"))
@@ -95,7 +95,7 @@ def top_names(df: DataFrame, name: str, measure: str | Column, n: int) -> DataFr
 
 
 def keep_top(df: DataFrame, name: str, measure: str | Column, n: int) -> DataFrame:
-    """O4: keep the rows of the top-n series (broadcast semi join of n names)."""
+    """keep the rows of the top-n series (broadcast semi join of n names)."""
     return df.join(F.broadcast(top_names(df, name, measure, n)), on=name, how="left_semi")
 
 
@@ -107,7 +107,7 @@ def distinct_texts(metric: str) -> Column:
 
 def stitch(pts: DataFrame, numeric: Sequence[str], info: Sequence[str],
            by: Sequence[str | Column]) -> DataFrame:
-    """J2: latest numbers and all observed texts of one entity on one row."""
+    """latest numbers and all observed texts of one entity on one row."""
     aggs = [latest_of("value", F.col("metric_name") == m).alias(f"n_{i + 1}")
             for i, m in enumerate(numeric)]
     aggs += [distinct_texts(m).alias(f"s_{i + 1}") for i, m in enumerate(info)]

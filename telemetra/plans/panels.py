@@ -716,7 +716,7 @@ FROM metric_points WHERE subscription_id IS NOT NULL GROUP BY 1
 def latest_metric_table(spark: SparkSession, folder: str,
                         metrics: Sequence[str] = (C + "stratum", C + "offset"),
                         by: str | None = None, node=None, path: str | None = None) -> DataFrame:
-    """Latest value of several metrics per switch and optional entity key (A1)."""
+    """Latest value of several metrics per switch and optional entity key."""
     pts = _pts(spark, folder, metrics=list(metrics), node=node)
     if path is not None:
         pts = pts.filter(F.col("encoding_path") == path)
@@ -737,7 +737,7 @@ FROM metric_points WHERE metric_name IN ('net.content.stratum', 'net.content.off
 
 def info_text_values(spark: SparkSession, folder: str, metric: str = VERSION_INFO,
                      by: str | None = None, node=None, pattern: str | None = None) -> DataFrame:
-    """Every distinct text an info metric took per switch (and key) in the range (A4)."""
+    """Every distinct text an info metric took per switch (and key) in the range."""
     pts = _pts(spark, folder, metrics=[metric], node=node).filter(F.col("info_value").isNotNull())
     if pattern is not None:
         pts = pts.filter(F.col("info_value").rlike(pattern))
@@ -761,7 +761,7 @@ GROUP BY node_id, info_value
 def entity_stitch(spark: SparkSession, folder: str, numeric: Sequence[str] = (SENSOR_READING,),
                   info: Sequence[str] = (SENSOR_STATE,), by: Sequence[str] = ("name", "location"),
                   node=None) -> DataFrame:
-    """Numbers (latest) and texts (all seen) of one entity on one row (J2)."""
+    """Numbers (latest) and texts (all seen) of one entity on one row."""
     from telemetra.operators.points import stitch
     pts = _pts(spark, folder, node=node)
     pts = pts.withColumn("by_values", F.array(*[key_value(k) for k in by]) if by
@@ -798,7 +798,7 @@ def _bucket_stat(agg: str):
 def series_chart(spark: SparkSession, folder: str, metric: str = C + "statistics.rx-kbps",
                  agg: str = "avg", series: str = "name", span_s: int = FIVE_MIN, n: int = 10,
                  node=None) -> DataFrame:
-    """Bucket aggregate per series, limited to the n series with the largest total (A8, O4)."""
+    """Bucket aggregate per series, limited to the n series with the largest total."""
     pts = _pts(spark, folder, metrics=[metric], node=node)
     if agg != "latest":
         pts = distinct_points(pts)
@@ -825,9 +825,9 @@ PROPERTY_METRIC = C + "platform-properties.platform-property.value.string_info"
 
 def property_pivot(spark: SparkSession, folder: str, metric: str = PROPERTY_METRIC,
                    component: str = "cname", prop: str = "name",
-                   names: Sequence[str] = ("type", "capacity"), numeric: bool = False,
+                   names: Sequence[str] = ("speed",), numeric: bool = False,
                    node=None) -> DataFrame:
-    """Name/value property rows as one column per property and component (A7)."""
+    """Name/value property rows as one column per property and component."""
     pts = _pts(spark, folder, metrics=[metric], node=node)
     pts = pts.withColumns({"component": key_value(component), "prop": key_value(prop)})
     pts = pts.filter(F.col("prop").isin(list(names)))
@@ -844,7 +844,7 @@ def property_pivot(spark: SparkSession, folder: str, metric: str = PROPERTY_METR
 
 def bucketed_aggregate(spark: SparkSession, folder: str, metric: str = SENSOR_READING,
                        span_s: int = FIVE_MIN, by: str = "name", node=None) -> DataFrame:
-    """Mean, max, count and latest of one metric per switch, entity and bucket (A2)."""
+    """Mean, max, count and latest of one metric per switch, entity and bucket."""
     pts = distinct_points(_pts(spark, folder, metrics=[metric], node=node))
     pts = pts.withColumns({"key_value": key_value(by), "bucket": time_bucket("ts", span_s)})
     pts = pts.filter(F.col("key_value").isNotNull())
@@ -866,7 +866,7 @@ FROM p WHERE key_value IS NOT NULL GROUP BY 1, 2, 3
 
 
 def metadata_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct metric names, key names and paths per switch (A9)."""
+    """Distinct metric names, key names and paths per switch."""
     pts = points(spark, folder)
     return (pts.groupBy("node_id").agg(
         F.array_sort(F.collect_set("metric_name")).alias("metrics"),
@@ -888,7 +888,7 @@ FROM metric_points GROUP BY node_id
 
 def select_points(spark: SparkSession, folder: str, metrics=None, node=None, path=None,
                   dims=None, start=None, end=None) -> DataFrame:
-    """Stored points matching metric, node, path and key patterns in [start, end) (F1)."""
+    """Stored points matching metric, node, path and key patterns in [start, end)."""
     pts = restrict(points(spark, folder), metrics=metrics, node=node, path=path, dims=dims,
                    start=start, end=end)
     return distinct_points(pts).select("ts", "frame_id", "ordinal", "node_id", "metric_name",
@@ -947,7 +947,7 @@ FROM n
 
 
 def severity_bands(spark: SparkSession, folder: str, pool: str = "Processor") -> DataFrame:
-    """Latest CPU, memory and PoE use per switch placed into fixed bands (F6)."""
+    """Latest CPU, memory and PoE use per switch placed into fixed bands."""
     pts = points(spark, folder)
     used, total = C + "used-memory", C + "total-memory"
     is_mem = ((F.col("encoding_path") == MEMORY_PATH) & F.col("metric_name").isin(used, total)

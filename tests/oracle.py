@@ -38,7 +38,7 @@ def _norm(v):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return v.isoformat() + "T00:00:00"
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, (decimal.Decimal, float, np.floating, int, np.integer)):
