@@ -1,95 +1,213 @@
-"""Kv trees to metric points: flatten, stamp list keys, annotate with the catalog.
-
-Input is the node table of `telemetra.sources.frames.decode_nodes`: one row
-per field with its pre-order id, key owner and ancestor ids.
-
-Key stamping is a join, not a per-message loop. A key candidate is a field
-with text or integer value whose name the catalog lists as a key of its
-owner's schema path. Every valued leaf explodes its ancestor ids and joins
-the candidates owned by them; per (leaf, key name) the deepest owner wins,
-and within one owner the later field wins. Keys never cross to sibling
-subtrees, because only ancestors are joined. All joins and groupings are on
-frame_id plus small ids, so they spread evenly and groups stay tiny.
+"""Kv trees to metric points: stamp list keys, flatten, annotate with the catalog.
+
+Input is the decoded frame table of `telemetra.sources.frames.decode` with
+leaves: one row per frame, its valued leaves nested in pre-order, and the
+entries of its tree that hold key candidates (fields with text or integer
+values). Each leaf lists the entries above it that hold candidates.
+
+Key stamping needs one fact per candidate: is its name a key of the list
+its entry belongs to? That depends only on (module, schema path of the
+entry), so it is answered on the small table of *distinct* entry paths
+(`key_names`, built from the catalog) and brought back to the frames in one
+of two ways:
+
+- when that table is small (it is bounded by the schema, not by traffic) it
+  is broadcast, and one Arrow pass over the frames gives every leaf the
+  keys of the entries above it, with no shuffle;
+- past `BROADCAST_MAX_ROWS` the candidates are exploded and joined by
+  (module, path) and by (frame, entry), then grouped back per leaf.
+
+Per key name the deepest entry wins, and within one entry the later field
+wins. Keys never cross to sibling subtrees, because a leaf only sees its
+own ancestors. Annotation joins the points with the small table of distinct
+(module, path, leaf name) facts, broadcast when small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from telemetra.functions.exprs import METRIC_PREFIX
 from telemetra.operators.catalog import classify, key_names, match_lists, split_path
 
 KEY_SCHEMA = "array<struct<key:string,value:string>>"
 
+# Largest lookup table (rows) that is broadcast; larger ones are shuffle-joined.
+BROADCAST_MAX_ROWS = 200_000
 
-def flatten(nodes: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
-    """One row per valued leaf: metric name, value and info text, in pre-order ordinals.
+ENVELOPE_COLUMNS = ["frame_id", "node_id", "subscription_id", "encoding_path", "msg_ts_ms"]
+
+
+def explode_leaves(frames: DataFrame) -> DataFrame:
+    """One row per valued leaf of the accepted frames, with its frame's envelope."""
+    return frames.select(*ENVELOPE_COLUMNS, F.inline("leaves"))
+
+
+def flatten(leaves: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
+    """Metric name, time, value and info text of each leaf row.
 
     Numbers and bools become doubles named prefix+path; strings become
     prefix+path+'_info' with value 1.0 and the text as info_value.
     """
-    leaves = nodes.filter(F.col("ordinal").isNotNull())
     is_text = F.col("kind") == "string"
     name = F.concat(F.lit(prefix), F.col("path"), F.when(is_text, F.lit("_info")).otherwise(F.lit("")))
-    return leaves.select(
-        "frame_id", "ordinal", F.timestamp_millis("msg_ts_ms").alias("ts"), "node_id",
-        "subscription_id", "encoding_path", name.alias("metric_name"), "value",
-        F.when(is_text, F.col("text")).alias("info_value"), "name", "nid", "ancestors", "kind")
+    return leaves.withColumns({
+        "ts": F.timestamp_millis("msg_ts_ms"),
+        "metric_name": name,
+        "info_value": F.when(is_text, F.col("text")),
+    })
+
 
+def _entry_path(rooted: Column, rel: Column) -> Column:
+    """Schema path of an entry: the message path plus the entry's path below it."""
+    return F.when(rel == "", rooted).otherwise(
+        F.concat(F.regexp_replace(rooted, "/$", ""), F.lit("/"), rel))
 
-def _containers(nodes: DataFrame) -> DataFrame:
+
+def entry_paths(frames: DataFrame) -> DataFrame:
+    """Distinct (module, path) of every entry that holds key candidates."""
+    module, rooted = split_path(F.col("encoding_path"))
+    ents = frames.select(module.alias("module"), rooted.alias("_rooted"), F.explode("entries").alias("e"))
+    return ents.select("module", _entry_path(F.col("_rooted"), F.col("e.rel")).alias("path")).distinct()
+
+
+def _small(df: DataFrame, limit: int) -> bool:
+    return df.limit(limit + 1).count() <= limit
+
+
+_LEAF_ROW = T.StructType([T.StructField(c, T.LongType() if c in ("frame_id", "msg_ts_ms") else T.StringType())
+                          for c in ENVELOPE_COLUMNS] + [
+    T.StructField("ordinal", T.IntegerType()), T.StructField("name", T.StringType()),
+    T.StructField("path", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("value", T.DoubleType()), T.StructField("text", T.StringType()),
+    T.StructField("keys", T.ArrayType(T.StructType([T.StructField("key", T.StringType()),
+                                                    T.StructField("value", T.StringType())])))])
+
+
+def _module_and_root(encoding_path: str | None) -> tuple[str | None, str]:
+    """Python twin of `split_path` for one path (used inside the keying pass)."""
+    path = encoding_path or ""
+    if ":" in path:
+        module, rest = path.split(":", 1)
+    else:
+        module, rest = None, path
+    return module, "/" + rest.lstrip("/")
+
+
+def _keying_batches(valid: Broadcast):
+    """Arrow pass: explode each frame's leaves, each with the keys of the entries above it."""
+    def run(batches):
+        table = valid.value
+        for batch in batches:
+            cols = {f.name: [] for f in _LEAF_ROW.fields}
+            for fr in batch.to_pylist():
+                module, rooted = _module_and_root(fr["encoding_path"])
+                base = rooted.rstrip("/")
+                ok = {}
+                for e in fr["entries"] or ():
+                    names = table.get((module, rooted if e["rel"] == "" else f"{base}/{e['rel']}"))
+                    if names:
+                        ok[e["nid"]] = (e["depth"], [c for c in e["cands"] if c["key"] in names])
+                for leaf in fr["leaves"] or ():
+                    best: dict[str, tuple[int, int, str]] = {}
+                    for owner in leaf["owners"] or ():
+                        depth, cands = ok.get(owner, (0, ()))
+                        for c in cands:
+                            rank = (depth, c["nid"], c["kv"])
+                            if c["key"] not in best or rank > best[c["key"]]:
+                                best[c["key"]] = rank
+                    for k in ENVELOPE_COLUMNS:
+                        cols[k].append(fr[k])
+                    for k in ("ordinal", "name", "path", "kind", "value", "text"):
+                        cols[k].append(leaf[k])
+                    cols["keys"].append(sorted(({"key": k, "value": r[2]} for k, r in best.items()),
+                                               key=lambda kv: (kv["key"], kv["value"])))
+            yield pa.RecordBatch.from_pydict(cols, schema=to_arrow_schema(_LEAF_ROW))
+    return run
+
+
+def _keys_by_join(frames: DataFrame, names: DataFrame) -> DataFrame:
+    """Leaf rows with keys, by joins: for key tables too large to broadcast."""
     module, rooted = split_path(F.col("encoding_path"))
-    spath = F.when(F.col("schema_rel") == "", rooted).otherwise(
-        F.concat(F.regexp_replace(rooted, "/$", ""), F.lit("/"), F.col("schema_rel")))
-    return (nodes.filter(F.col("kind").isNull())
-            .select("frame_id", "nid", "depth", module.alias("module"), spath.alias("path")))
-
-
-def propagate_keys(nodes: DataFrame, leaves: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add `keys` (sorted key/value structs) to each leaf from its enclosing list entries."""
-    conts = _containers(nodes)
-    names = key_names(conts.select("module", "path").distinct(), lists)
-    conts = conts.join(names, ["module", "path"]).select(
-        "frame_id", F.col("nid").alias("owner"), F.col("depth").alias("owner_depth"), "key_names")
-    cands = nodes.filter(F.col("key_text").isNotNull()).select(
-        "frame_id", "owner", F.col("name").alias("key"), F.col("key_text").alias("kv"),
-        F.col("nid").alias("key_nid"))
-    valid = (cands.join(conts, ["frame_id", "owner"])
-             .filter(F.array_contains("key_names", F.col("key")))
-             .select("frame_id", "owner", "owner_depth", "key", "kv", "key_nid"))
-    up = leaves.select("frame_id", "ordinal", F.explode("ancestors").alias("owner"))
-    hits = up.join(valid, ["frame_id", "owner"])
-    best = hits.groupBy("frame_id", "ordinal", "key").agg(
-        F.max_by("kv", F.struct("owner_depth", "key_nid")).alias("kv"))
+    ents = frames.select("frame_id", module.alias("module"), rooted.alias("_rooted"),
+                         F.explode("entries").alias("e"))
+    ents = ents.withColumn("path", _entry_path(F.col("_rooted"), F.col("e.rel")))
+    valid = (ents.join(names, ["module", "path"])
+             .select("frame_id", F.col("e.nid").alias("owner"), F.col("e.depth").alias("depth"),
+                     "key_names", F.explode("e.cands").alias("c"))
+             .filter(F.array_contains("key_names", F.col("c.key")))
+             .select("frame_id", "owner", "depth", F.col("c.key").alias("key"),
+                     F.col("c.kv").alias("kv"), F.col("c.nid").alias("key_nid")))
+    leaves = explode_leaves(frames)
+    up = leaves.select("frame_id", "ordinal", F.explode("owners").alias("owner"))
+    best = (up.join(valid, ["frame_id", "owner"])
+            .groupBy("frame_id", "ordinal", "key")
+            .agg(F.max_by("kv", F.struct("depth", "key_nid", "kv")).alias("kv")))
     keys = best.groupBy("frame_id", "ordinal").agg(
         F.array_sort(F.collect_list(F.struct(F.col("key"), F.col("kv").alias("value")))).alias("keys"))
     out = leaves.join(keys, ["frame_id", "ordinal"], "left")
-    return out.withColumn("keys", F.coalesce("keys", F.array().cast(KEY_SCHEMA)))
+    return out.withColumn("keys", F.coalesce("keys", F.array().cast(KEY_SCHEMA))).drop("owners")
 
 
-def annotate(leaves: DataFrame, lists: DataFrame, leaf_types: DataFrame) -> DataFrame:
-    """Add module, list path, catalog type, units, class and key flag; set kind and unit.
+def keyed_leaves(frames: DataFrame, names: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """One row per leaf with `keys` from the candidates the catalog lists as keys."""
+    if not _small(names, limit):
+        return _keys_by_join(frames, names)
+    spark = frames.sparkSession
+    table = {(r["module"], r["path"]): frozenset(r["key_names"])
+             for r in names.toLocalIterator() if r["key_names"]}
+    valid = spark.sparkContext.broadcast(table)
+    cols = [*ENVELOPE_COLUMNS, "leaves", "entries"]
+    return frames.select(*cols).mapInArrow(_keying_batches(valid), _LEAF_ROW)
+
+
+def propagate_keys(frames: DataFrame, lists: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Leaf rows of decoded frames, with `keys` from their enclosing list entries."""
+    # the distinct paths are tiny; caching them keeps the catalog joins from re-reading the frames
+    return keyed_leaves(frames, key_names(entry_paths(frames).cache(), lists), limit)
 
-    The leaf type is looked up at <list path>/<leaf>, then
-    <list path>/statistics/<leaf>, where the list path is the longest catalog
-    list prefix of the message path.
+
+def annotations(leaves: DataFrame, lists: DataFrame, leaf_types: DataFrame) -> DataFrame:
+    """Catalog facts per distinct (module, message path, leaf name).
+
+    The list path is the longest catalog list prefix of the message path;
+    the leaf type is looked up at <list path>/<leaf>, then
+    <list path>/statistics/<leaf>.
     """
     module, rooted = split_path(F.col("encoding_path"))
-    pts = leaves.withColumns({"yang_module": module, "_path": rooted})
-    paths = pts.select(F.col("yang_module").alias("module"), F.col("_path").alias("path")).distinct()
+    trip = leaves.select(module.alias("yang_module"), rooted.alias("_path"), "name").distinct().cache()
+    paths = trip.select(F.col("yang_module").alias("module"), F.col("_path").alias("path")).distinct()
     lp = match_lists(paths, lists).select(F.col("module").alias("yang_module"),
                                           F.col("path").alias("_path"), "list_path",
                                           F.col("keys").alias("_list_keys"))
-    pts = pts.join(lp, ["yang_module", "_path"], "left")
-    look = pts.select("yang_module", "list_path", "name").distinct()
-    cands = look.select("*", F.posexplode(F.array(
+    trip = trip.join(lp, ["yang_module", "_path"], "left")
+    cands = trip.select("yang_module", "list_path", "name").distinct().select("*", F.posexplode(F.array(
         F.concat_ws("/", "list_path", "name"),
         F.concat_ws("/", "list_path", F.lit("statistics"), "name"))).alias("prio", "leaf_path"))
     typed = cands.join(leaf_types.withColumnRenamed("module", "yang_module"), ["yang_module", "leaf_path"])
     best = typed.groupBy("yang_module", "list_path", "name").agg(
         F.min_by(F.struct("data_type", "units", "description"), "prio").alias("t"))
-    pts = pts.join(best, ["yang_module", "list_path", "name"], "left")
+    return trip.join(best, ["yang_module", "list_path", "name"], "left")
+
+
+def annotate(leaves: DataFrame, lists: DataFrame, leaf_types: DataFrame,
+             limit: int = BROADCAST_MAX_ROWS, seen: DataFrame | None = None) -> DataFrame:
+    """Add module, list path, catalog type, units, class and key flag; set kind and unit.
+
+    `seen` gives the (encoding_path, name) pairs to look up, when they can be
+    read more cheaply than from `leaves` itself.
+    """
+    module, rooted = split_path(F.col("encoding_path"))
+    pts = leaves.withColumns({"yang_module": module, "_path": rooted})
+    ann = annotations(leaves if seen is None else seen, lists, leaf_types).cache()
+    if _small(ann, limit):
+        ann = F.broadcast(ann)
+    pts = pts.join(ann, ["yang_module", "_path", "name"], "left")
     cls = classify(F.col("t.data_type"), F.col("t.units"), F.col("t.description"))
     is_text = F.col("kind") == "string"
     semantic = F.when(is_text, "info").otherwise(cls)
@@ -111,9 +229,9 @@ POINT_COLUMNS = ["ts", "frame_id", "ordinal", "node_id", "subscription_id", "enc
                  "yang_module", "metric_name", "kind", "value", "info_value", "unit", "keys"]
 
 
-def to_points(nodes: DataFrame, lists: DataFrame, leaf_types: DataFrame,
-              prefix: str = METRIC_PREFIX) -> DataFrame:
-    """Full conversion of decoded nodes to the stored points layout."""
-    leaves = flatten(nodes, prefix)
-    keyed = propagate_keys(nodes, leaves, lists)
-    return annotate(keyed, lists, leaf_types)
+def to_points(accepted: DataFrame, lists: DataFrame, leaf_types: DataFrame,
+              prefix: str = METRIC_PREFIX, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Full conversion of accepted decoded frames to the stored points layout."""
+    keyed = flatten(propagate_keys(accepted, lists, limit), prefix)
+    seen = explode_leaves(accepted).select("encoding_path", "name")
+    return annotate(keyed, lists, leaf_types, limit, seen).select(*POINT_COLUMNS)
