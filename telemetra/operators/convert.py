@@ -25,6 +25,7 @@ own ancestors. Annotation joins the points with the small table of distinct
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -99,35 +100,63 @@ def _module_and_root(encoding_path: str | None) -> tuple[str | None, str]:
     return module, "/" + rest.lstrip("/")
 
 
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """Offsets (from 0) and flat values of a list column, without Python objects."""
+    off = lists.offsets.to_numpy()
+    return off - off[0], lists.flatten()
+
+
 def _keying_batches(valid: Broadcast):
-    """Arrow pass: explode each frame's leaves, each with the keys of the entries above it."""
+    """Arrow pass: explode each frame's leaves, each with the keys of the entries above it.
+
+    Leaf and envelope columns move as Arrow arrays (zero-copy or one `take`);
+    only the flat id and name columns needed to pick keys become Python lists.
+    """
+    key_struct = pa.struct([("key", pa.string()), ("value", pa.string())])
+
     def run(batches):
         table = valid.value
         for batch in batches:
-            cols = {f.name: [] for f in _LEAF_ROW.fields}
-            for fr in batch.to_pylist():
-                module, rooted = _module_and_root(fr["encoding_path"])
+            loff, leaves = _flat(batch.column("leaves"))
+            eoff, ents = _flat(batch.column("entries"))
+            coff, cands = _flat(ents.field("cands"))
+            ooff, owners = _flat(leaves.field("owners"))
+            paths = batch.column("encoding_path").to_pylist()
+            e_nid, e_depth, e_rel = (ents.field(n).to_pylist() for n in ("nid", "depth", "rel"))
+            c_key, c_kv, c_nid = (cands.field(n).to_pylist() for n in ("key", "kv", "nid"))
+            own = owners.to_pylist()
+            k_off, k_key, k_val = [0], [], []
+            for f in range(batch.num_rows):
+                module, rooted = _module_and_root(paths[f])
                 base = rooted.rstrip("/")
                 ok = {}
-                for e in fr["entries"] or ():
-                    names = table.get((module, rooted if e["rel"] == "" else f"{base}/{e['rel']}"))
+                for e in range(eoff[f], eoff[f + 1]):
+                    names = table.get((module, rooted if e_rel[e] == "" else f"{base}/{e_rel[e]}"))
                     if names:
-                        ok[e["nid"]] = (e["depth"], [c for c in e["cands"] if c["key"] in names])
-                for leaf in fr["leaves"] or ():
-                    best: dict[str, tuple[int, int, str]] = {}
-                    for owner in leaf["owners"] or ():
-                        depth, cands = ok.get(owner, (0, ()))
-                        for c in cands:
-                            rank = (depth, c["nid"], c["kv"])
-                            if c["key"] not in best or rank > best[c["key"]]:
-                                best[c["key"]] = rank
-                    for k in ENVELOPE_COLUMNS:
-                        cols[k].append(fr[k])
-                    for k in ("ordinal", "name", "path", "kind", "value", "text"):
-                        cols[k].append(leaf[k])
-                    cols["keys"].append(sorted(({"key": k, "value": r[2]} for k, r in best.items()),
-                                               key=lambda kv: (kv["key"], kv["value"])))
-            yield pa.RecordBatch.from_pydict(cols, schema=to_arrow_schema(_LEAF_ROW))
+                        cs = [(c_key[c], c_kv[c], c_nid[c]) for c in range(coff[e], coff[e + 1])
+                              if c_key[c] in names]
+                        if cs:
+                            ok[e_nid[e]] = (e_depth[e], cs)
+                for leaf in range(loff[f], loff[f + 1]):
+                    if ok:
+                        best: dict[str, tuple[int, int, str]] = {}
+                        for o in own[ooff[leaf]:ooff[leaf + 1]]:
+                            hit = ok.get(o)
+                            if hit:
+                                for key, kv, nid in hit[1]:
+                                    rank = (hit[0], nid, kv)
+                                    if key not in best or rank > best[key]:
+                                        best[key] = rank
+                        for key, rank in sorted(best.items(), key=lambda kr: (kr[0], kr[1][2])):
+                            k_key.append(key)
+                            k_val.append(rank[2])
+                    k_off.append(len(k_key))
+            frame_of = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(loff)))
+            keys = pa.ListArray.from_arrays(pa.array(k_off, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(k_key, pa.string()), pa.array(k_val, pa.string())], fields=list(key_struct)))
+            cols = [batch.column(c).take(frame_of) for c in ENVELOPE_COLUMNS]
+            cols += [leaves.field(n) for n in ("ordinal", "name", "path", "kind", "value", "text")]
+            yield pa.RecordBatch.from_arrays(cols + [keys], schema=to_arrow_schema(_LEAF_ROW))
     return run
 
 
