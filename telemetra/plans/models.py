@@ -9,8 +9,9 @@
 
 Each level of the expansion and of the typedef chase is one join on
 (file, statement id); the loop stops when a level adds nothing, and every
-level is checkpointed to the session's checkpoint folder so the plan does
-not grow with the depth of the models.
+level is staged as a table in the session's checkpoint folder so the plan
+does not grow with the depth of the models. The statements themselves are
+parsed once and staged too, since every level joins them again.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.session import ensure_checkpoint_dir
+from telemetra.session import stage
 from telemetra.sources.models import is_model_file, split_statements
 from telemetra.sources.tables import MODELS, read_table
 
@@ -46,6 +47,11 @@ def statements(spark: SparkSession, folder: str) -> DataFrame:
                                               "keyword", "argument")
 
 
+def staged_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """`statements`, parsed once and staged, for the iterative jobs that read them at every level."""
+    return stage(statements(spark, folder), "model-statements")
+
+
 def parse_model_statements(spark: SparkSession, folder: str) -> DataFrame:
     """One row per statement of every top-level model file that parses, comments removed."""
     return statements(spark, folder)
@@ -53,7 +59,7 @@ def parse_model_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_modules(spark: SparkSession, folder: str) -> DataFrame:
     """One header row per parsed model file: prefix, namespace, imports, features, revisions."""
-    st = statements(spark, folder)
+    st = staged_statements(spark, folder)
     top = st.filter(F.col("depth") == 1)
     kw = F.col("keyword")
 
@@ -102,8 +108,7 @@ def _strip_path_prefixes(c) -> F.Column:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stage(df, "model-level")
 
 
 def expand_schema(st: DataFrame) -> DataFrame:
@@ -169,9 +174,8 @@ def _children(st: DataFrame, keyword: str, alias: str) -> DataFrame:
             .agg(F.min_by("argument", "stmt_id").alias(alias)))
 
 
-def expand_schema_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data node of every model with its full schema path, list keys and config flag."""
-    st = statements(spark, folder)
+def schema_tree(st: DataFrame) -> DataFrame:
+    """Data nodes of the expanded schema with list keys and config flag, from statement rows."""
     nodes = expand_schema(st)
     keys = _children(st, "key", "key_arg")
     out = nodes.join(keys, ["file_path", "stmt_id"], "left")
@@ -181,6 +185,11 @@ def expand_schema_tree(spark: SparkSession, folder: str) -> DataFrame:
                       key_list.alias("keys"), (~F.col("cfg_false")).alias("is_config"), "stmt_id")
 
 
+def expand_schema_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data node of every model with its full schema path, list keys and config flag."""
+    return schema_tree(staged_statements(spark, folder))
+
+
 def model_lists(spark: SparkSession, folder: str) -> DataFrame:
     """(module, list_path, keys) of every list in the models."""
     t = expand_schema_tree(spark, folder)
@@ -254,12 +263,14 @@ def resolve_types(st: DataFrame, leaves: DataFrame) -> DataFrame:
                      "enum_values", "is_config")
 
 
+def _leaf_types(st: DataFrame, tree: DataFrame) -> DataFrame:
+    return resolve_types(st, tree.filter(F.col("keyword").isin("leaf", "leaf-list")))
+
+
 def resolve_leaf_types(spark: SparkSession, folder: str) -> DataFrame:
     """Every model leaf with its base type, units, fraction digits, first range and enum values."""
-    st = statements(spark, folder)
-    tree = expand_schema_tree(spark, folder)
-    leaves = tree.filter(F.col("keyword").isin("leaf", "leaf-list"))
-    return resolve_types(st, leaves)
+    st = staged_statements(spark, folder)
+    return _leaf_types(st, stage(schema_tree(st), "model-tree"))
 
 
 COUNTER_WORDS = ["bytes", "octets", "packets", "count", "total", "errors", "discards", "drops"]
@@ -284,7 +295,10 @@ def classify_leaf(base_type: F.Column, units: F.Column) -> F.Column:
 
 def classify_model_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """Resolved model leaves classed as counter, gauge or info."""
-    t = resolve_leaf_types(spark, folder)
+    return _classified(resolve_leaf_types(spark, folder))
+
+
+def _classified(t: DataFrame) -> DataFrame:
     return t.withColumn("semantic_class", classify_leaf(F.col("base_type"), F.col("units")))
 
 
@@ -295,12 +309,13 @@ def build_schema_catalog(spark: SparkSession, folder: str, out: str | None = Non
     Returns the leaves table.
     """
     from telemetra.operators.catalog import seed_leaves, seed_lists
-    tree = expand_schema_tree(spark, folder)
+    st = staged_statements(spark, folder)
+    tree = stage(schema_tree(st), "model-tree")
     lists = (tree.filter(F.col("keyword") == "list")
              .select(F.lit("model").alias("origin"), "module", F.col("path").alias("list_path"), "keys")
              .dropDuplicates(["module", "list_path"])
              .unionByName(seed_lists(spark).select("origin", "module", "list_path", "keys")))
-    leaves = classify_model_leaves(spark, folder).select(
+    leaves = _classified(_leaf_types(st, tree)).select(
         F.lit("model").alias("origin"), "module", F.col("path").alias("leaf_path"), "declared_type",
         "base_type", "units", "fraction_digits", "first_range", "enum_values", "is_config",
         "semantic_class")

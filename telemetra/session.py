@@ -8,8 +8,9 @@ session comes from the platform and already names `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the queries rely on: UTC time for bucket boundaries and day
 # partitions, AQE for runtime coalescing and skew-join splitting.
@@ -50,3 +51,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def stage(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write `df` once as a Parquet table in the checkpoint folder and read it back.
+
+    This cuts the lineage: later jobs read the staged rows instead of
+    recomputing them (decoding or parsing again), and a lost executor costs
+    a re-read of shared storage, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
