@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.exprs import CONTENT, key_value, latest_of, time_bucket
 from telemetra.operators.points import distinct_points
-from telemetra.operators.series import SERIES, with_deltas, with_previous_state, with_series
+from telemetra.operators.series import (SERIES, drop_repeats, with_deltas, with_previous_state,
+                                        with_series)
 from telemetra.sources.tables import alert_rules, points
 
 C = CONTENT
@@ -22,7 +23,7 @@ C = CONTENT
 
 def _counters(pts: DataFrame) -> DataFrame:
     """Points once, NaN dropped, with the series' keys text."""
-    return with_series(distinct_points(pts.filter(~F.isnan("value"))))
+    return drop_repeats(with_series(pts.filter(~F.isnan("value"))))
 
 
 def counter_rate(spark: SparkSession, folder: str, span_s: int = 60) -> DataFrame:
@@ -129,7 +130,7 @@ WHERE NOT coalesce(regexp_full_match(l.state, r.expected_pattern), false)
 
 def state_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of an info metric's text within its series, in point order."""
-    pts = with_series(distinct_points(points(spark, folder).filter(F.col("metric_name").endswith("_info"))))
+    pts = drop_repeats(with_series(points(spark, folder).filter(F.col("metric_name").endswith("_info"))))
     d = with_previous_state(pts)
     d = d.filter((F.col("_n") > 1) & ~F.col("info_value").eqNullSafe(F.col("from_state")))
     return d.select("node_id", "metric_name", "keys_text", "ts", "from_state",
