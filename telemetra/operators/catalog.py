@@ -123,7 +123,7 @@ def match_lists(paths: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def _inferred_keys(seg: Column) -> Column:
-    """Keys of a segment judged a list: the longest matching pattern wins, then name order."""
+    """Keys of a segment treated as a list: the longest matching pattern wins, then name order."""
     rules = sorted(INFERRED_KEYS, key=lambda r: (-len(r[0]), r[0]))
     out = F.array(F.lit("name"))
     for pattern, keys in reversed(rules):
