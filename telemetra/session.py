@@ -25,6 +25,10 @@ SESSION_DEFAULTS = {
 }
 
 
+# Folders written by `stage` in this process, by the id of the frame that reads them.
+_STAGED: dict[int, str] = {}
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
                   app_name: str = "telemetra") -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)
@@ -40,17 +44,26 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a scratch one only if unset.
+    """Return the session's shared folder for checkpoints and staged tables.
 
-    On a cluster `spark.checkpoint.dir` names a shared folder and is used as
-    is. Only a local session without the setting gets a fresh temporary one.
+    `spark.checkpoint.dir`, or the folder the session was given through
+    `setCheckpointDir`, is used as it is. Only a local session without either
+    gets a fresh temporary folder; on a cluster that would be a different disk
+    on each machine, so a missing setting is an error there.
     """
+    context = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="telemetra-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    if current:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(current)
+        return current
+    if current := context.getCheckpointDir():
+        return current
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    current = tempfile.mkdtemp(prefix="telemetra-ckpt-")
+    context.setCheckpointDir(current)
+    return context.getCheckpointDir()
 
 
 def stage(df: DataFrame, name: str = "staged") -> DataFrame:
@@ -63,4 +76,15 @@ def stage(df: DataFrame, name: str = "staged") -> DataFrame:
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _STAGED[id(staged)] = path
+    return staged
+
+
+def drop_staged(df: DataFrame) -> None:
+    """Delete the files of a table that `stage` wrote in this session, once nothing reads it."""
+    path = _STAGED.pop(id(df), None)
+    if path is not None:
+        jvm = df.sparkSession._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
