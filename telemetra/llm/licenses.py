@@ -10,6 +10,7 @@ some Apache license. Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -155,11 +156,10 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     suppressed. Columns of the new names are replaced; a null text has no words.
     """
     rules = rules or signature_rules()
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"),
-                               F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"),
-                               F.lit(r.confidence).alias("confidence")) for r in rules])
-    keywords = sorted({r.keyword for r in rules})
-    gate = F.exists(F.array(*map(F.lit, keywords)), lambda k: F.contains(F.col("_words"), k))
+    # one literal, which Spark reads once for all rows
+    table = F.from_json(F.lit(json.dumps([r._asdict() for r in rules])),
+                        "array<struct<label:string,priority:int,keyword:string,pattern:string,confidence:double>>")
+    gate = F.exists(F.array_distinct(table["keyword"]), lambda k: F.contains(F.col("_words"), k))
     found = F.flatten(F.transform(F.filter(table, lambda r: F.contains(F.col("_words"), r["keyword"])),
                                   lambda r: _places(F.col("_words"), r)))
     inside = lambda a, b: (b["first_word"] <= a["first_word"]) & (a["last_word"] <= b["last_word"]) & (
