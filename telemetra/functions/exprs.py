@@ -72,7 +72,7 @@ def wildcard_regex(pattern: str) -> str:
     """Java regex that matches the whole text of a '*'-wildcard pattern."""
     parts = pattern.split("*")
     quoted = [r"\Q" + p.replace(r"\E", r"\E\\E\Q") + r"\E" if p else "" for p in parts]
-    return "^" + ".*".join(quoted) + "$"
+    return r"(?s)\A" + ".*".join(quoted) + r"\z"
 
 
 def matches_any(c: str | Column, patterns: str | Iterable[str] | None) -> Column | None:

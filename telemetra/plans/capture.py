@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.exprs import pairs_text
+from telemetra.session import fresh_folder
 from telemetra.sources.capture import (capture_points, metric_rows, parsed_lines, skipped_lines,
                                        sub_of, write_jsonl_by_sub, write_lines_by_sub)
 from telemetra.sources.tables import CAPTURE, read_table
@@ -134,27 +135,25 @@ def capture_metric_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_flat_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """One flat record per captured point; written as JSON lines per subscription if `out`."""
+    """One flat record per captured point; written as JSON lines per subscription to `out` or a new shared folder."""
     pts = capture_points(_lines(spark, folder))
     time_text = F.when(F.col("zero_time") | F.col("ts").isNull(), F.lit("")).otherwise(
         F.date_format("ts", "yyyy-MM-dd HH:mm:ss 'UTC'"))
     flat = pts.select("file_path", "line_no", "pos", F.col("metric_name").alias("metric"), "value",
                       time_text.alias("time_text"), F.col("attrs").alias("attributes"),
                       F.col("resource")["net.node_id"].alias("node"), "sub")
-    if out is not None:
-        write_jsonl_by_sub(flat.select("sub", "metric", "value", F.col("time_text").alias("timestamp"),
-                                       "attributes", "node"), out)
+    write_jsonl_by_sub(flat.select("sub", "metric", "value", F.col("time_text").alias("timestamp"),
+                                   "attributes", "node"), out or fresh_folder(spark, "flat-export"))
     return flat.drop("sub")
 
 
 def capture_profile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Whole profiling job. With `out`, every profile is written under it as Parquet.
+    """Whole profiling job. Every profile is written as Parquet under `out` or a new shared folder.
 
-    Returns the per-subscription summary (read back from `out` when written).
+    Returns the per-subscription summary as it was written.
     """
     summary = capture_summary(spark, folder)
-    if out is None:
-        return summary
+    out = out or fresh_folder(spark, "capture-profile")
     profiles = {
         "metric_catalog": capture_metric_catalog(spark, folder),
         "entity_samples": capture_entity_samples(spark, folder),
@@ -215,9 +214,8 @@ def capture_lines_from_points(pts: DataFrame) -> DataFrame:
 
 
 def write_capture_jsonl(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stored points as exporter JSON lines, one per message; text files per subscription if `out`."""
+    """Stored points as exporter JSON lines, one per message; text files per subscription in `out` or a new shared folder."""
     from telemetra.sources.tables import points
     lines = capture_lines_from_points(points(spark, folder))
-    if out is not None:
-        write_lines_by_sub(lines, out)
+    write_lines_by_sub(lines, out or fresh_folder(spark, "capture"))
     return lines

@@ -10,16 +10,29 @@ Metric names are `net.content.<path>` as the converter writes them.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.exprs import CONTENT, key_value, time_bucket
 from telemetra.operators.points import bucket_means, latest_values, restrict
-from telemetra.plans.panels import (FIVE_MIN, SENSOR_STATE, entity_stitch, info_text_values,
-                                    latest_metric_table, property_pivot)
-from telemetra.sources.tables import points
+from telemetra.plans import panels
+from telemetra.plans.panels import FIVE_MIN, SENSOR_STATE
+from telemetra.sources.tables import DEVICES, POINTS, read_table
 
 C = CONTENT
+# Panels show families of either table of stored points.
+_BOTH = (POINTS, DEVICES)
+latest_metric_table = partial(panels.latest_metric_table, tables=_BOTH)
+info_text_values = partial(panels.info_text_values, tables=_BOTH)
+entity_stitch = partial(panels.entity_stitch, tables=_BOTH)
+property_pivot = partial(panels.property_pivot, tables=_BOTH)
+
+
+def points(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, POINTS).unionByName(read_table(spark, folder, DEVICES))
+
 MB = 1024 * 1024
 GB_FROM_KB = 1024 * 1024
 GB = 1024 ** 3

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.session import stage
+from telemetra.session import fresh_folder, stage
 from telemetra.sources.models import is_model_file, split_statements
 from telemetra.sources.tables import MODELS, read_table
 
@@ -305,7 +305,7 @@ def _classified(t: DataFrame) -> DataFrame:
 def build_schema_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Whole catalog job: model lists and classified leaves, plus the seed catalog.
 
-    With `out`, writes `schema_lists` and `schema_leaves` Parquet tables there.
+    Writes `schema_lists` and `schema_leaves` as Parquet to `out` or a new shared folder.
     Returns the leaves table.
     """
     from telemetra.operators.catalog import seed_leaves, seed_lists
@@ -323,9 +323,7 @@ def build_schema_catalog(spark: SparkSession, folder: str, out: str | None = Non
         F.lit("builtin").alias("origin"), "module", "leaf_path", F.col("data_type").alias("declared_type"),
         F.col("data_type").alias("base_type"), "units")
     leaves = leaves.unionByName(seed, allowMissingColumns=True)
-    if out is not None:
-        base = out.rstrip("/")
-        lists.write.mode("overwrite").parquet(f"{base}/schema_lists")
-        leaves.write.mode("overwrite").parquet(f"{base}/schema_leaves")
-        return spark.read.parquet(f"{base}/schema_leaves")
-    return leaves
+    base = (out or fresh_folder(spark, "schema-catalog")).rstrip("/")
+    lists.write.mode("overwrite").parquet(f"{base}/schema_lists")
+    leaves.write.mode("overwrite").parquet(f"{base}/schema_leaves")
+    return spark.read.parquet(f"{base}/schema_leaves")

@@ -11,6 +11,7 @@ Metric names are `net.<path>` as written by the converter; `node` accepts
 
 from __future__ import annotations
 
+from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,14 +21,17 @@ from telemetra.functions.exprs import (CONTENT, key_value, latest_of, nan_to_nul
                                        point_order, time_bucket)
 from telemetra.operators.points import (bucket_means, distinct_points, keep_top,
                                         latest_values, restrict)
-from telemetra.sources.tables import points
+from telemetra.sources.tables import POINTS, points, read_table
 
 C = CONTENT
 FIVE_MIN = 300
 
 
-def _pts(spark: SparkSession, folder: str, metrics=None, node=None) -> DataFrame:
-    return restrict(points(spark, folder), metrics=metrics, node=node)
+def _pts(spark: SparkSession, folder: str, metrics=None, node=None,
+         tables: Sequence[str] = (POINTS,), start=None, end=None) -> DataFrame:
+    """Selected points of one or more tables, which must have the same columns."""
+    found = reduce(DataFrame.unionByName, [read_table(spark, folder, t) for t in tables])
+    return restrict(found, metrics=metrics, node=node, start=start, end=end)
 
 
 def _drop_names(df: DataFrame, col: str, words: Sequence[str]) -> DataFrame:
@@ -715,9 +719,10 @@ FROM metric_points WHERE subscription_id IS NOT NULL GROUP BY 1
 
 def latest_metric_table(spark: SparkSession, folder: str,
                         metrics: Sequence[str] = (C + "stratum", C + "offset"),
-                        by: str | None = None, node=None, path: str | None = None) -> DataFrame:
+                        by: str | None = None, node=None, path: str | None = None,
+                        tables: Sequence[str] = (POINTS,), start=None, end=None) -> DataFrame:
     """Latest value of several metrics per switch and optional entity key."""
-    pts = _pts(spark, folder, metrics=list(metrics), node=node)
+    pts = _pts(spark, folder, metrics=list(metrics), node=node, tables=tables, start=start, end=end)
     if path is not None:
         pts = pts.filter(F.col("encoding_path") == path)
     if by is None:
@@ -736,9 +741,10 @@ FROM metric_points WHERE metric_name IN ('net.content.stratum', 'net.content.off
 
 
 def info_text_values(spark: SparkSession, folder: str, metric: str = VERSION_INFO,
-                     by: str | None = None, node=None, pattern: str | None = None) -> DataFrame:
+                     by: str | None = None, node=None, pattern: str | None = None,
+                     tables: Sequence[str] = (POINTS,), start=None, end=None) -> DataFrame:
     """Every distinct text an info metric took per switch (and key) in the range."""
-    pts = _pts(spark, folder, metrics=[metric], node=node).filter(F.col("info_value").isNotNull())
+    pts = _pts(spark, folder, metrics=[metric], node=node, tables=tables, start=start, end=end).filter(F.col("info_value").isNotNull())
     if pattern is not None:
         pts = pts.filter(F.col("info_value").rlike(pattern))
     kv = key_value(by) if by else F.lit(None).cast("string")
@@ -760,10 +766,11 @@ GROUP BY node_id, info_value
 
 def entity_stitch(spark: SparkSession, folder: str, numeric: Sequence[str] = (SENSOR_READING,),
                   info: Sequence[str] = (SENSOR_STATE,), by: Sequence[str] = ("name", "location"),
-                  node=None) -> DataFrame:
+                  node=None,
+                  tables: Sequence[str] = (POINTS,), start=None, end=None) -> DataFrame:
     """Numbers (latest) and texts (all seen) of one entity on one row."""
     from telemetra.operators.points import stitch
-    pts = _pts(spark, folder, node=node)
+    pts = _pts(spark, folder, node=node, tables=tables, start=start, end=end)
     pts = pts.withColumn("by_values", F.array(*[key_value(k) for k in by]) if by
                          else F.array().cast("array<string>"))
     return stitch(pts, list(numeric), list(info), ["node_id", "by_values"])
@@ -789,9 +796,9 @@ def _bucket_stat(agg: str):
     if agg == "max":
         return F.max(nan_to_null("value"))
     if agg == "count":
-        return F.count("*").cast("double")
+        return F.count(nan_to_null("value")).cast("double")
     if agg == "latest":
-        return latest_of("value")
+        return latest_of("value", ~F.isnan("value"))
     raise ValueError(f"unknown aggregate {agg!r}")
 
 
@@ -826,9 +833,10 @@ PROPERTY_METRIC = C + "platform-properties.platform-property.value.string_info"
 def property_pivot(spark: SparkSession, folder: str, metric: str = PROPERTY_METRIC,
                    component: str = "cname", prop: str = "name",
                    names: Sequence[str] = ("speed",), numeric: bool = False,
-                   node=None) -> DataFrame:
+                   node=None,
+                   tables: Sequence[str] = (POINTS,), start=None, end=None) -> DataFrame:
     """Name/value property rows as one column per property and component."""
-    pts = _pts(spark, folder, metrics=[metric], node=node)
+    pts = _pts(spark, folder, metrics=[metric], node=node, tables=tables, start=start, end=end)
     pts = pts.withColumns({"component": key_value(component), "prop": key_value(prop)})
     pts = pts.filter(F.col("prop").isin(list(names)))
     aggs = []
@@ -902,9 +910,14 @@ SELECT DISTINCT ts, frame_id, ordinal, node_id, metric_name, value, info_value F
 
 def entity_census(spark: SparkSession, folder: str, metric: str = IN_OCTETS,
                   by: str = "node_id") -> DataFrame:
-    """Distinct entities (key sets) per group among one metric's rows."""
+    """Distinct entities (key sets) per group among one metric's rows.
+
+    `by` is a column of the points or, if there is none of that name, a key.
+    """
     from telemetra.functions.exprs import keys_text
     pts = _pts(spark, folder, metrics=[metric])
+    if by not in pts.columns:
+        pts = pts.withColumn(by, key_value(by))
     return pts.groupBy(by).agg(F.count_distinct(keys_text()).alias("n_entities"),
                                F.count_distinct("frame_id", "ordinal").alias("n_points"))
 

@@ -74,13 +74,18 @@ def stage(df: DataFrame, name: str = "staged") -> DataFrame:
     a re-read of shared storage, not a recomputation.
     """
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = fresh_folder(spark, name)
     df.write.parquet(path)
     staged = spark.read.schema(df.schema).parquet(path)
     _STAGED[id(staged)] = path
     return staged
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name beside the session's checkpoints, shared by all executors."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def drop_staged(df: DataFrame) -> None:
     """Delete the files of a table that `stage` wrote in this session, once nothing reads it."""
     path = _STAGED.pop(id(df), None)

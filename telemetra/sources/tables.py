@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 POINTS = "metric_points"
+DEVICES = "device_points"
 FRAMES = "mdt_frames"
 CAPTURE = "capture_lines"
 LOG = "receiver_log"

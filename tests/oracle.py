@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["metric_points", "mdt_frames", "capture_lines", "receiver_log",
+TABLES = ["metric_points", "device_points", "mdt_frames", "capture_lines", "receiver_log",
           "subscription_registry", "alert_rules", "yang_sources"]
 
 

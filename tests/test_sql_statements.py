@@ -10,11 +10,11 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, duck
-from telemetra.plans import alerts, dashboards, health, ingest, panels
+from telemetra.plans import alerts, dashboards, devices, health, ingest, panels
 
 STATEMENTS = [
     (mod, name[:-4].lower(), name)
-    for mod in (panels, alerts, health, ingest, dashboards)
+    for mod in (panels, alerts, health, ingest, dashboards, devices)
     for name in sorted(vars(mod))
     if name.endswith("_SQL") and not name.startswith("_")
 ]
