@@ -121,11 +121,15 @@ def _grow(rows: dict[str, np.ndarray], bad: np.ndarray, thresholds: dict[str, np
                 with np.errstate(divide="ignore", invalid="ignore"):
                     gain = np.where(hit > 0, hit * (np.log(hit / np.maximum(total, 1)) - np.log(p / n)), 0)
                 at = int(np.argmax(gain)) if len(gain) else 0
-                if len(gain) and gain[at] > best:
+                if len(gain) and gain[at] > best and 0 < total[at] < n:
                     best, choice = gain[at], (name, above, float(limits[at]))
         if choice is None:
             break
-        tests += (choice,)
+        name, above, limit = choice
+        value = rows[name][inside]
+        # halfway between the rows on either side, so that the rule has room for error
+        limit = (value[value <= limit].max(initial=limit) + value[value > limit].min(initial=np.inf)) / 2
+        tests += ((name, above, float(limit)),)
         inside = Rule(tests).covers(rows)
     return Rule(tests)
 
