@@ -127,7 +127,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = 6000)
     mixed = F.xxhash64("doc_id")
     chosen = labels.where(F.pmod(mixed, F.lit(1_000_000)) < F.when(
         F.col("toxic") == 1, share.get(1, 0)).otherwise(share.get(0, 0)))
-    sample = stage(docs.where("text is not null").select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id")
+    # the chosen ids are bounded by the parameter, so the texts need no shuffle
+    sample = stage(docs.where("text is not null").select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
                    .select("text", "toxic", F.pmod(F.xxhash64(mixed, F.lit(1)), F.lit(6)).alias("part")), "labelled")
     stems = _learn_stems(sample.where("part < 4"))
 
