@@ -1,34 +1,34 @@
 """Schema catalog built from a release's model files, as Spark jobs.
 
-    yang_sources -> split_statements (per file) -> statements
-    statements -> expand_schema (level by level: groupings inlined, choice and
-                  case lifted, augments attached) -> schema nodes with paths
-    leaves -> resolve_types (typedef chains followed by iterated joins)
-           -> classify (counter / gauge / info)
+    yang_sources -> split_statements (per file) -> statements, each with its
+                  place in the tree of its module, grouping or augment
+    statements -> expand_schema (trees of groupings put where `uses` names them)
+               -> schema nodes with full paths
+    typedefs -> their chains followed once, on the small table of typedefs
+    leaves -> resolve_types -> classify (counter / gauge / info)
     lists + leaves -> catalog tables used to annotate points
 
-Each level of the expansion and of the typedef chase is one join on
-(file, statement id); the loop stops when a level adds nothing, and every
-level is staged as a table in the session's checkpoint folder so the plan
-does not grow with the depth of the models. The statements themselves are
-parsed once and staged too, since every level joins them again.
+Names with a prefix are looked up in the module that the file imports under
+that prefix. The expansion repeats once per level of groupings inside groupings,
+however deep the models themselves are; levels are staged as tables in the
+session's checkpoint folder so that the plan does not grow.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.session import fresh_folder, stage
-from telemetra.sources.models import is_model_file, split_statements
+from telemetra.sources.models import DATA_NODES, is_model_file, split_statements
 from telemetra.sources.tables import MODELS, read_table
 
-DATA_NODES = ["container", "list", "leaf", "leaf-list", "anydata", "anyxml"]
-TRANSPARENT = ["choice", "case", "uses"]
 BUILTIN_TYPES = ["int8", "int16", "int32", "int64", "uint8", "uint16", "uint32", "uint64",
                  "decimal64", "string", "boolean", "enumeration", "bits", "binary", "leafref",
                  "identityref", "empty", "union", "instance-identifier"]
-MAX_LEVELS = 64
+_LOG = logging.getLogger(__name__)
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,11 +40,11 @@ def _raw_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def statements(spark: SparkSession, folder: str) -> DataFrame:
-    """Statement rows of every model file that parses, with its module name."""
+    """Statement rows of every model file that parses, with module name and place in the schema."""
     raw = _raw_statements(spark, folder).filter("ok")
     mods = raw.filter(F.col("parent_id").isNull()).select("file_path", F.col("argument").alias("module"))
     return raw.join(mods, "file_path").select("file_path", "module", "stmt_id", "parent_id", "depth",
-                                              "keyword", "argument")
+                                              "keyword", "argument", "tree_id", "tree_path")
 
 
 def staged_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def staged_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_model_statements(spark: SparkSession, folder: str) -> DataFrame:
     """One row per statement of every top-level model file that parses, comments removed."""
-    return statements(spark, folder)
+    return statements(spark, folder).drop("tree_id", "tree_path")
 
 
 def model_modules(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,72 +99,82 @@ def model_load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------- schema expansion
 
-def _strip_prefix(c) -> F.Column:
-    return F.regexp_replace(c, r"^[^:/]+:", "")
+def _homes(st: DataFrame) -> DataFrame:
+    """(file_path, home): the module a file's definitions belong to; for a submodule that is its parent."""
+    parent = F.min(F.when((F.col("keyword") == "belongs-to") & (F.col("depth") == 1), F.col("argument")))
+    return st.groupBy("file_path").agg(F.coalesce(parent, F.min("module")).alias("home"))
+
 
+def _prefixes(st: DataFrame) -> DataFrame:
+    """(file_path, prefix, imported): the module that a prefix means in a file."""
+    owner = st.select("file_path", F.col("stmt_id").alias("parent_id"), F.col("keyword").alias("_of"),
+                      F.col("argument").alias("_name"))
+    return (st.where("keyword = 'prefix'").join(owner, ["file_path", "parent_id"]).join(_homes(st), "file_path")
+            .groupBy("file_path", F.col("argument").alias("prefix"))
+            .agg(F.min(F.when(F.col("_of") == "import", F.col("_name")).otherwise(F.col("home"))).alias("imported")))
 
-def _strip_path_prefixes(c) -> F.Column:
-    return F.regexp_replace(c, r"/[^/:]+:", "/")
 
+def resolve_names(st: DataFrame, used: DataFrame, keyword: str) -> DataFrame:
+    """Add to_file and to_id, the `keyword` statement that `name` means in a file; null if there is none.
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return stage(df, "model-level")
+    A module's own names are looked up in the same file first, then in the other
+    files of the module. Of equal names the outermost definition counts.
+    """
+    outermost = F.min_by(F.struct("file_path", "stmt_id"), F.struct("depth", "file_path", "stmt_id"))
+    made = st.where(F.col("keyword") == keyword).join(_homes(st), "file_path")
+    same_file = made.groupBy("file_path", F.col("argument").alias("_local")).agg(outermost.alias("_here"))
+    anywhere = made.groupBy(F.col("home").alias("_module"), F.col("argument").alias("_local")).agg(
+        outermost.alias("_there"))
+    parts = F.split("name", ":")
+    found = (used.withColumns({"_local": F.element_at(parts, -1), "prefix": F.when(F.size(parts) > 1, parts[0])})
+             .join(_homes(st), "file_path").join(_prefixes(st), ["file_path", "prefix"], "left")
+             .withColumn("_module", F.when(F.col("prefix").isNull(), F.col("home")).otherwise(F.col("imported")))
+             .join(same_file, ["file_path", "_local"], "left").join(anywhere, ["_module", "_local"], "left"))
+    to = F.coalesce(F.when(F.col("_module") == F.col("home"), F.col("_here")), F.col("_there"))
+    return found.select(*used.columns, to["file_path"].alias("to_file"), to["stmt_id"].alias("to_id"))
 
 
 def expand_schema(st: DataFrame) -> DataFrame:
-    """Schema data nodes: full path, keyword, statement id, inherited `config false`.
+    """Schema data nodes with full path; def_file and stmt_id name the statement that defines a node.
 
-    Level by level from the module's top statements: `uses` is replaced by
-    the children of the grouping it names (any prefix; same file), `choice`
-    and `case` pass their children to the enclosing node, and a top-level
-    `augment` places its children under its target path.
+    tree_module is the module in whose tree a node stands, which differs from
+    `module` for what an augment adds to another module. A grouping that uses
+    itself is expanded once, and its file is logged.
     """
-    st = st.select("file_path", "module", "stmt_id", "parent_id", "depth", "keyword", "argument")
-    cfg = (st.filter((F.col("keyword") == "config") & (F.col("argument") == "false"))
-           .select("file_path", F.col("parent_id").alias("stmt_id")).distinct()
-           .withColumn("own_cfg_false", F.lit(True)))
-    groupings = st.filter(F.col("keyword") == "grouping").select(
-        "file_path", F.col("argument").alias("gname"), F.col("stmt_id").alias("gid"))
-    kids = st.filter(F.col("keyword").isin(DATA_NODES + TRANSPARENT)).join(cfg, ["file_path", "stmt_id"], "left")
-
-    def place(df: DataFrame, base: str) -> DataFrame:
-        is_data = F.col("keyword").isin(DATA_NODES)
-        path = F.when(is_data, F.concat(F.col(base), F.lit("/"), F.col("argument")))
-        return df.withColumns({
-            "path": path,
-            "base": F.when(is_data, path).otherwise(F.col(base)),
-            "cfg_false": F.coalesce(F.col("own_cfg_false"), F.lit(False)) | F.col("parent_cfg_false"),
-        })
-
-    tops = kids.filter(F.col("depth") == 1).withColumns(
-        {"_base": F.lit(""), "parent_cfg_false": F.lit(False)})
-    aug = (st.filter((F.col("keyword") == "augment") & (F.col("depth") == 1))
-           .select("file_path", F.col("stmt_id").alias("aid"),
-                   F.regexp_replace(_strip_path_prefixes(F.col("argument")), "/$", "").alias("_base")))
-    aug_kids = kids.join(aug.withColumnRenamed("aid", "parent_id"), ["file_path", "parent_id"]) \
-        .withColumn("parent_cfg_false", F.lit(False))
-    level = place(tops.unionByName(aug_kids), "_base").drop("_base", "own_cfg_false")
-    level = _checkpoint(level)
-    cols = ["file_path", "module", "stmt_id", "keyword", "argument", "path", "base", "cfg_false"]
-    found = [level.select(*cols)]
-    for _ in range(MAX_LEVELS):
-        if level.isEmpty():
-            break
-        front = level.select("file_path", F.col("stmt_id").alias("fid"), "keyword", "argument",
-                             F.col("base").alias("_base"), F.col("cfg_false").alias("parent_cfg_false"))
-        direct = front.filter(F.col("keyword") != "uses").select("file_path", "fid", "_base", "parent_cfg_false")
-        via = (front.filter(F.col("keyword") == "uses")
-               .join(groupings, (front["file_path"] == groupings["file_path"])
-                     & (_strip_prefix(front["argument"]) == groupings["gname"]))
-               .select(front["file_path"], F.col("gid").alias("fid"), "_base", "parent_cfg_false"))
-        parents = direct.unionByName(via)
-        nxt = kids.join(parents.withColumnRenamed("fid", "parent_id"), ["file_path", "parent_id"])
-        level = _checkpoint(place(nxt, "_base").drop("_base", "own_cfg_false"))
-        found.append(level.select(*cols))
-    nodes = found[0]
-    for more in found[1:]:
-        nodes = nodes.unionByName(more)
-    return nodes.filter(F.col("keyword").isin(DATA_NODES)).drop("base")
+    trees = st.where((F.col("stmt_id") == 0) | ((F.col("keyword") == "augment") & (F.col("depth") == 1)))
+    target = F.when(F.col("keyword") == "augment", F.col("argument"))
+    first_prefix = F.nullif(F.regexp_extract(F.coalesce(target, F.lit("")), "^/?([^/:]+):", 1), F.lit(""))
+    level = (trees.withColumn("prefix", first_prefix).join(_homes(st), "file_path")
+             .join(_prefixes(st), ["file_path", "prefix"], "left").select(
+                 "file_path", "module", F.coalesce("imported", "home").alias("tree_module"),
+                 F.regexp_replace(F.regexp_replace(F.coalesce(target, F.lit("")), "[^/:]+:", ""), "/$", "").alias("_base"),
+                 F.col("file_path").alias("def_file"), F.col("stmt_id").alias("tree_id"),
+                 F.array().cast("array<struct<file:string,id:int>>").alias("_within")))
+    uses = st.where("keyword = 'uses'").select("file_path", "stmt_id", F.col("argument").alias("name"))
+    uses = resolve_names(st, uses, "grouping").where("to_id is not null").select(
+        F.col("file_path").alias("def_file"), "stmt_id", "to_file", "to_id")
+    parts = (st.where(F.col("keyword").isin(*DATA_NODES, "uses")).join(
+        uses.withColumnRenamed("def_file", "file_path"), ["file_path", "stmt_id"], "left").select(
+        F.col("file_path").alias("def_file"), "tree_id", "tree_path", "stmt_id", "keyword", "argument", "to_file", "to_id"))
+    parts = stage(parts, "model-parts")
+    nodes: DataFrame | None = None
+    while True:
+        found = stage(level.join(parts, ["def_file", "tree_id"]).withColumn(
+            "path", F.concat("_base", "tree_path")), "model-level")
+        new = found.where("keyword <> 'uses'").select(
+            "file_path", "module", "tree_module", "path", "keyword", "argument", "def_file", "stmt_id")
+        nodes = new if nodes is None else nodes.unionByName(new)
+        grouping = F.struct(F.col("to_file").alias("file"), F.col("to_id").alias("id"))
+        used = found.where("to_id is not null").withColumn("_again", F.array_contains("_within", grouping))
+        state = used.agg(F.count_if(~F.col("_again")).alias("n"),
+                         F.collect_set(F.when(F.col("_again"), F.col("to_file"))).alias("files")).first()
+        if state.files:
+            _LOG.warning("groupings that use themselves in %s", ", ".join(sorted(state.files)))
+        if not state.n:
+            return nodes
+        level = used.where("not _again").select(
+            "file_path", "module", "tree_module", F.col("path").alias("_base"), F.col("to_file").alias("def_file"),
+            F.col("to_id").alias("tree_id"), F.array_append("_within", grouping).alias("_within"))
 
 
 def _children(st: DataFrame, keyword: str, alias: str) -> DataFrame:
@@ -175,14 +185,26 @@ def _children(st: DataFrame, keyword: str, alias: str) -> DataFrame:
 
 
 def schema_tree(st: DataFrame) -> DataFrame:
-    """Data nodes of the expanded schema with list keys and config flag, from statement rows."""
-    nodes = expand_schema(st)
-    keys = _children(st, "key", "key_arg")
-    out = nodes.join(keys, ["file_path", "stmt_id"], "left")
+    """Data nodes of the expanded schema with list keys and config flag, from statement rows.
+
+    A node under a `config false` node is no configuration either, also when an
+    augment or a grouping put it there.
+    """
+    own = _children(st, "config", "_config").withColumnRenamed("file_path", "def_file")
+    keys = _children(st, "key", "key_arg").withColumnRenamed("file_path", "def_file")
+    nodes = stage(expand_schema(st).join(own, ["def_file", "stmt_id"], "left")
+                  .join(keys, ["def_file", "stmt_id"], "left"), "model-nodes")
+    steps = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    state = nodes.where("_config = 'false'").select("tree_module", F.col("path").alias("_above")).distinct()
+    in_state = (nodes.select("tree_module", "path").distinct().withColumn("_above", F.explode(above))
+                .join(state, ["tree_module", "_above"], "left_semi").select("tree_module", "path").distinct()
+                .withColumn("_in_state", F.lit(True)))
     key_list = F.when(F.col("keyword") == "list",
                       F.filter(F.split(F.trim(F.coalesce("key_arg", F.lit(""))), r"\s+"), lambda s: s != ""))
-    return out.select("file_path", "module", "path", "keyword", F.col("argument").alias("name"),
-                      key_list.alias("keys"), (~F.col("cfg_false")).alias("is_config"), "stmt_id")
+    return nodes.join(in_state, ["tree_module", "path"], "left").select(
+        "file_path", "module", "path", "keyword", F.col("argument").alias("name"), key_list.alias("keys"),
+        F.col("_in_state").isNull().alias("is_config"), "tree_module", "def_file", "stmt_id")
 
 
 def expand_schema_tree(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,68 +221,60 @@ def model_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------- type resolution
 
+_TYPE_FACTS = ["units", "fd", "rng", "enum_values"]
+
+
+def _typed(st: DataFrame) -> DataFrame:
+    """Every leaf and typedef with its type's name and what it says itself about units, digits, range and enums.
+
+    to_file and to_id name the typedef that the type is; null for built-in types.
+    """
+    of_type = lambda keyword, alias: _children(st, keyword, alias).withColumnRenamed("stmt_id", "tid")
+    types = (st.where("keyword = 'type'").groupBy("file_path", F.col("parent_id").alias("stmt_id"))
+             .agg(F.min_by(F.struct(F.col("stmt_id").alias("tid"), F.col("argument").alias("name")), "stmt_id").alias("t"))
+             .select("file_path", "stmt_id", "t.tid", "t.name"))
+    values = _children(st, "value", "_value")
+    enums = (st.where("keyword = 'enum'").join(values, ["file_path", "stmt_id"], "left")
+             .groupBy("file_path", F.col("parent_id").alias("tid"))
+             .agg(F.map_from_entries(F.array_sort(F.collect_set(F.struct(
+                 "argument", F.col("_value").try_cast("long"))))).alias("enum_values")))
+    owners = st.where(F.col("keyword").isin("leaf", "leaf-list", "typedef")).select("file_path", "stmt_id", "keyword")
+    facts = (types.join(owners, ["file_path", "stmt_id"]).join(_children(st, "units", "units"), ["file_path", "stmt_id"], "left")
+             .join(of_type("fraction-digits", "fd"), ["file_path", "tid"], "left")
+             .join(of_type("range", "rng"), ["file_path", "tid"], "left").join(enums, ["file_path", "tid"], "left"))
+    named = resolve_names(st, facts.where(~F.col("name").isin(BUILTIN_TYPES)), "typedef")
+    return named.unionByName(facts.where(F.col("name").isin(BUILTIN_TYPES)), allowMissingColumns=True)
+
+
+def _follow(rows: DataFrame, typedefs: DataFrame) -> DataFrame:
+    """Replace a reference to a typedef by what that one refers to; facts already known stay."""
+    there = typedefs.select(F.col("file_path").alias("to_file"), F.col("stmt_id").alias("to_id"),
+                            F.struct("name", "to_file", "to_id", *_TYPE_FACTS).alias("_t"))
+    known = F.col("_t").isNotNull()
+    return rows.join(there, ["to_file", "to_id"], "left").withColumns(
+        {c: F.coalesce(c, f"_t.{c}") for c in _TYPE_FACTS}
+        | {c: F.when(known, F.col(f"_t.{c}")).otherwise(F.col(c)) for c in ("name", "to_file", "to_id")}).drop("_t")
+
+
 def resolve_types(st: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Follow each leaf's typedef chain to a built-in type; keep units, digits, range, enums."""
-    type_stmt = (st.filter(F.col("keyword") == "type")
-                 .groupBy("file_path", F.col("parent_id").alias("owner"))
-                 .agg(F.min_by(F.struct(F.col("stmt_id").alias("tid"), F.col("argument").alias("tname")),
-                               "stmt_id").alias("t"))
-                 .select("file_path", "owner", "t.tid", "t.tname"))
-    units = _children(st, "units", "units").withColumnRenamed("stmt_id", "owner")
-    digits = _children(st, "fraction-digits", "fd").withColumnRenamed("stmt_id", "tid")
-    rng = _children(st, "range", "rng").withColumnRenamed("stmt_id", "tid")
-    enum_stmts = st.filter(F.col("keyword") == "enum").select(
-        "file_path", F.col("parent_id").alias("tid"), F.col("stmt_id").alias("eid"),
-        F.col("argument").alias("ename"))
-    enum_vals = _children(st, "value", "evalue").withColumnRenamed("stmt_id", "eid")
-    enums = (enum_stmts.join(enum_vals, ["file_path", "eid"], "left")
-             .groupBy("file_path", "tid")
-             .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(
-                 "ename", F.col("evalue").try_cast("long"))))).alias("enum_values")))
-    prefixes = (st.filter((F.col("keyword") == "prefix") & (F.col("depth") == 1))
-                .select("file_path", F.col("argument").alias("own_prefix")))
-    typedefs = (st.filter(F.col("keyword") == "typedef")
-                .select("file_path", F.col("argument").alias("tdname"), F.col("stmt_id").alias("owner"))
-                .join(type_stmt, ["file_path", "owner"])
-                .join(units.withColumnRenamed("units", "td_units"), ["file_path", "owner"], "left")
-                .join(digits.withColumnRenamed("fd", "td_fd"), ["file_path", "tid"], "left")
-                .select("file_path", "tdname", F.col("tname").alias("td_type"), "td_units", "td_fd"))
-
-    lf = (leaves.select("file_path", "module", "path", "keyword", "name", "is_config",
-                        F.col("stmt_id").alias("owner"))
-          .join(type_stmt, ["file_path", "owner"], "left")
-          .join(units, ["file_path", "owner"], "left")
-          .join(digits, ["file_path", "tid"], "left")
-          .join(rng, ["file_path", "tid"], "left")
-          .join(enums, ["file_path", "tid"], "left")
-          .join(prefixes, "file_path", "left"))
-    local = F.when(F.col("cur").contains(":") & (F.substring_index("cur", ":", 1) == F.col("own_prefix")),
-                   F.substring_index("cur", ":", -1)).otherwise(F.col("cur"))
-    lf = lf.withColumns({"declared_type": F.col("tname"), "cur": F.col("tname"),
-                         "chain_units": F.lit(None).cast("string"), "hops": F.lit(0)})
-    lf = _checkpoint(lf.withColumn("cur", local))
-    for _ in range(MAX_LEVELS):
-        step = lf.join(typedefs.withColumnRenamed("tdname", "cur"), ["file_path", "cur"], "left")
-        moved = F.col("td_type").isNotNull() & ~F.col("cur").isin(BUILTIN_TYPES)
-        step = step.withColumns({
-            "cur": F.when(moved, F.col("td_type")).otherwise(F.col("cur")),
-            "chain_units": F.when(moved, F.coalesce("chain_units", "td_units")).otherwise(F.col("chain_units")),
-            "fd": F.when(moved, F.coalesce("fd", "td_fd")).otherwise(F.col("fd")),
-            "hops": F.col("hops") + F.when(moved, 1).otherwise(0),
-            "_moved": moved,
-        }).drop("td_type", "td_units", "td_fd")
-        step = _checkpoint(step.withColumn("cur", local))
-        more = step.filter("_moved").limit(1).count() > 0
-        lf = step.drop("_moved")
-        if not more:
-            break
-    base = F.when(F.col("cur").isin(BUILTIN_TYPES), F.col("cur"))
-    return lf.select("file_path", "module", "path", "keyword", "name", "declared_type",
-                     base.alias("base_type"), F.col("cur").alias("resolved_type"),
-                     F.coalesce("units", "chain_units").alias("units"),
-                     F.col("fd").try_cast("int").alias("fraction_digits"),
-                     F.nullif(F.trim(F.split(F.coalesce("rng", F.lit("")), r"\|")[0]), F.lit("")).alias("first_range"),
-                     "enum_values", "is_config")
+    """Base type, units, digits, range and enum values of each leaf, its own before those of its typedefs.
+
+    Each pass over the typedefs doubles how far along their chains they point, so
+    that few passes do. Typedefs that refer to each other in a circle keep no base type.
+    """
+    typed = stage(_typed(st), "model-types")
+    typedefs = typed.where("keyword = 'typedef'")
+    reach, n = 1, typedefs.count()
+    while reach <= n and not typedefs.where("to_id is not null").isEmpty():
+        typedefs, reach = stage(_follow(typedefs, typedefs), "model-typedefs"), 2 * reach
+    own = typed.where("keyword <> 'typedef'").withColumn("declared_type", F.col("name")).drop("keyword")
+    types = _follow(own, typedefs).withColumnsRenamed({"file_path": "def_file", "name": "resolved_type"})
+    return leaves.join(types, ["def_file", "stmt_id"], "left").select(
+        "file_path", "module", "path", "keyword", "name", "declared_type",
+        F.when(F.col("resolved_type").isin(BUILTIN_TYPES), F.col("resolved_type")).alias("base_type"),
+        "resolved_type", "units", F.col("fd").try_cast("int").alias("fraction_digits"),
+        F.nullif(F.trim(F.split(F.coalesce("rng", F.lit("")), r"\|")[0]), F.lit("")).alias("first_range"),
+        "enum_values", "is_config")
 
 
 def _leaf_types(st: DataFrame, tree: DataFrame) -> DataFrame:

@@ -70,9 +70,14 @@ def sub_of(file_path: Column) -> Column:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with `blank`, `is_object` and the parsed `j` struct (null unless an object)."""
+    """Lines with `blank`, `is_object` and the parsed `j` struct (null unless an object).
+
+    A JSON reader stops at the end of the first object. Whether the line ends there
+    too shows when it is read as the first of two entries of an array.
+    """
     blank = F.trim(F.coalesce(F.col("line"), F.lit(""))) == ""
-    is_obj = ~blank & F.json_object_keys("line").isNotNull()
+    ends = F.get_json_object(F.concat(F.lit("["), "line", F.lit(',"end"]')), "$[1]").eqNullSafe("end")
+    is_obj = ~blank & F.json_object_keys("line").isNotNull() & ends
     return lines.withColumns({"blank": blank, "is_object": is_obj,
                               "j": F.when(is_obj, F.from_json("line", LINE_SCHEMA))})
 

@@ -27,8 +27,14 @@ STATEMENT_SCHEMA = T.StructType([
     T.StructField("depth", T.IntegerType()),
     T.StructField("keyword", T.StringType()),
     T.StructField("argument", T.StringType()),
+    T.StructField("tree_id", T.IntegerType()),
+    T.StructField("tree_path", T.StringType()),
 ])
 
+DATA_NODES = ["container", "list", "leaf", "leaf-list", "anydata", "anyxml"]
+_TREE_ROOTS = {"module", "submodule", "grouping"}
+_TRANSPARENT = {"choice", "case", "uses"}
+
 _SPECIAL = set(";{}")
 _ESCAPES = {"n": "\n", "t": "\t", '"': '"', "\\": "\\"}
 
@@ -80,7 +86,7 @@ def tokens(text: str):
             i = j + 1
         else:
             j = i
-            while j < n and not text[j].isspace() and text[j] not in _SPECIAL \
+            while j < n and not text[j].isspace() and text[j] not in _SPECIAL and text[j] not in "\"'" \
                     and not text.startswith("//", j) and not text.startswith("/*", j):
                 j += 1
             yield ("word", text[i:j])
@@ -133,17 +139,40 @@ def statements(text: str) -> list[tuple[int, int | None, int, str, str | None]]:
     return out
 
 
+def tree_places(stmts: list[tuple[int, int | None, int, str, str | None]]) -> list[tuple[int | None, str | None]]:
+    """For each statement: the tree it stands in, and its path there; (None, None) outside of any.
+
+    The module's body, every grouping and every top-level augment are trees of
+    their own, named by their statement id. Choices and cases add nothing to a
+    path; `uses` has the path of the node that it fills. An augment inside
+    `uses` adds to the same tree.
+    """
+    places: list[tuple[int | None, str | None]] = []
+    for sid, parent, depth, keyword, argument in stmts:
+        tree, path = (None, None) if parent is None else places[parent]
+        if keyword in _TREE_ROOTS or (keyword == "augment" and depth == 1):
+            places.append((sid, ""))
+        elif tree is None or keyword not in {"augment", *_TRANSPARENT, *DATA_NODES}:
+            places.append((None, None))
+        elif keyword in _TRANSPARENT:
+            places.append((tree, path))
+        else:
+            steps = [step.split(":")[-1] for step in (argument or "").split("/") if step]
+            places.append((tree, "/".join([path, *steps])))
+    return places
+
+
 def _split_files(frames):
     for pdf in frames:
         rows = []
         for path, text in zip(pdf["file_path"], pdf["text"]):
             try:
-                for sid, parent, depth, kw, arg in statements(text or ""):
-                    rows.append((path, True, sid, parent, depth, kw, arg))
+                found = statements(text or "")
+                rows += [(path, True, *stmt, *place) for stmt, place in zip(found, tree_places(found))]
             except ModelSyntaxError:
-                rows.append((path, False, None, None, None, None, None))
+                rows.append((path, False, *[None] * 7))
         out = pd.DataFrame(rows, columns=[f.name for f in STATEMENT_SCHEMA.fields])
-        out = out.astype({"stmt_id": "Int32", "parent_id": "Int32", "depth": "Int32"})
+        out = out.astype({"stmt_id": "Int32", "parent_id": "Int32", "depth": "Int32", "tree_id": "Int32"})
         yield out
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from telemetra.plans.capture import capture_lines_from_points, read_capture_points
-from telemetra.sources.capture import capture_points
+from telemetra.sources.capture import capture_points, skipped_lines
 
 
 def _attr(v: dict):
@@ -65,3 +65,13 @@ def test_written_lines_read_back_as_the_same_points(spark, small):
     want = pts.select("frame_id", (F.row_number().over(
         Window.partitionBy("frame_id").orderBy("ordinal")) - 1).alias("pos"), "metric_name", "value")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_line_with_text_after_its_object_is_skipped(spark):
+    # lines made up for this test
+    good = '{"resourceMetrics":[{"scopeMetrics":[{"metrics":[{"name":"m","gauge":{"dataPoints":[{"asInt":"1"}]}}]}]}]}'
+    lines = [good, f" {good} ", f"{good} more", f"{good}}}", f"{good}{good}", f"{good},{good}", f'{good},"x":1', "[1]", "", None]
+    rows = spark.createDataFrame([("captures/a/1/metrics.jsonl", i, x) for i, x in enumerate(lines)],
+                                 "file_path string, line_no long, line string")
+    assert sorted(r.line_no for r in capture_points(rows).collect()) == [0, 1]
+    assert tuple(skipped_lines(rows).first())[1:] == (2, 6)
