@@ -47,13 +47,14 @@ def _renamed(df: DataFrame, names: list[str], prefix: str = "m_") -> DataFrame:
     return df.withColumnsRenamed({f"{prefix}{i + 1}": n for i, n in enumerate(names)})
 
 
-def _latest(spark, folder, names, by=None, node=None) -> DataFrame:
-    return _renamed(latest_metric_table(spark, folder, _c(*names), by=by, node=node),
+def _latest(spark, folder, names, by=None, node=None, start=None, end=None) -> DataFrame:
+    return _renamed(latest_metric_table(spark, folder, _c(*names), by=by, node=node, start=start, end=end),
                     [n.replace(".", "_").replace("-", "_") for n in names])
 
 
-def _bucket_means(spark, folder, names, by: str | None, span_s: int = FIVE_MIN, node=None) -> DataFrame:
-    pts = restrict(points(spark, folder), metrics=_c(*names), node=node)
+def _bucket_means(spark, folder, names, by: str | None, span_s: int = FIVE_MIN, node=None,
+                  start=None, end=None) -> DataFrame:
+    pts = restrict(points(spark, folder), metrics=_c(*names), node=node, start=start, end=end)
     group = ["node_id"]
     if by:
         pts = pts.withColumn("key_value", key_value(by)).filter(F.col("key_value").isNotNull())
@@ -64,34 +65,36 @@ def _bucket_means(spark, folder, names, by: str | None, span_s: int = FIVE_MIN,
 
 # ------------------------------------------------------------ infrastructure
 
-def top_proc_mem(spark: SparkSession, folder: str, node=None, n: int = 10) -> DataFrame:
+def top_proc_mem(spark: SparkSession, folder: str, node=None, n: int = 10, start=None, end=None) -> DataFrame:
     """The n processes with the most memory held (latest), in MB with 2 decimals."""
-    t = latest_metric_table(spark, folder, _c("holding-memory"), by="name", node=node)
+    t = latest_metric_table(spark, folder, _c("holding-memory"), by="name", node=node, start=start, end=end)
     t = t.select("node_id", F.col("key_value").alias("name"), F.round(F.col("m_1") / MB, 2).alias("holding_mb"))
     return t.orderBy(F.desc_nulls_last("holding_mb"), "name", "node_id").limit(n)
 
 
-def proc_mem_time(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN) -> DataFrame:
+def proc_mem_time(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN,
+                  start=None, end=None) -> DataFrame:
     """Latest allocated and freed memory in GB per process and bucket."""
     metrics = _c("allocated-memory", "freed-memory")
-    pts = restrict(points(spark, folder), metrics=metrics, node=node)
+    pts = restrict(points(spark, folder), metrics=metrics, node=node, start=start, end=end)
     pts = pts.withColumns({"name": key_value("name"), "bucket": time_bucket("ts", span_s)})
     t = latest_values(pts.filter(F.col("name").isNotNull()), metrics, ["node_id", "name", "bucket"])
     return t.select("node_id", "name", "bucket", (F.col("m_1") / GB).alias("allocated_gb"),
                     (F.col("m_2") / GB).alias("freed_gb"))
 
 
-def dram_pct(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN) -> DataFrame:
+def dram_pct(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN,
+             start=None, end=None) -> DataFrame:
     """Mean DRAM used and free percent per switch and bucket."""
     return _bucket_means(spark, folder, ["memory-stats.used-percent", "memory-stats.free-percent"],
-                         None, span_s, node)
+                         None, span_s, node, start, end)
 
 
-def dram_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def dram_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """DRAM total, used and free in GB with used and committed percent, per switch and FRU."""
     t = latest_metric_table(spark, folder, _c("memory-stats.total", "memory-stats.used-number",
                                               "memory-stats.free-number", "memory-stats.committed-percent"),
-                            by="fru", node=node)
+                            by="fru", node=node, start=start, end=end)
     used_pct = F.when(F.col("m_1") > 0, F.round(F.col("m_2") * 100 / F.col("m_1"), 1))
     return t.select("node_id", F.col("key_value").alias("fru"),
                     F.round(F.col("m_1") / GB_FROM_KB, 2).alias("total_gb"),
@@ -100,58 +103,61 @@ def dram_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
                     used_pct.alias("used_pct"), F.col("m_4").alias("committed_pct"))
 
 
-def stack_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def stack_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest stack member chassis number, latency, MTU and MAC persistency wait."""
     return _latest(spark, folder, ["stack-node.chassis-number", "stack-node.latency",
                                    "stack-node.interface-mtu", "stack-node.mac-persistency-wait-time"],
-                   by="chassis-number", node=node)
+                   by="chassis-number", node=node, start=start, end=end)
 
 
-def stack_keepalive(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN) -> DataFrame:
+def stack_keepalive(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN,
+                    start=None, end=None) -> DataFrame:
     """Mean stack keepalives sent, received and failed per chassis and bucket."""
     return _bucket_means(spark, folder, ["stack-node.keepalive-counters.sent",
                                          "stack-node.keepalive-counters.received",
                                          "stack-node.keepalive-counters.sent-failure"],
-                         "chassis-number", span_s, node)
+                         "chassis-number", span_s, node, start, end)
 
 
-def hw_inventory(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def hw_inventory(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Hardware description, part and serial numbers per switch, type and index."""
     return entity_stitch(spark, folder, numeric=(),
                          info=_c("device-inventory.hw-description_info", "device-inventory.part-number_info",
                                  "device-inventory.serial-number_info"),
-                         by=("hw-type", "hw-dev-index"), node=node)
+                         by=("hw-type", "hw-dev-index"), node=node, start=start, end=end)
 
 
-def install_version(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def install_version(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Every installed software version text per switch."""
     return info_text_values(spark, folder, C + "install-location-information.install-version-info.version_info",
-                            node=node)
+                            node=node, start=start, end=end)
 
 
-def ha_state(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def ha_state(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """High-availability flags, switchover counts, state and last switchover reason per switch."""
     return entity_stitch(spark, folder, numeric=_c("ha-enabled", "switchover-count", "standby-failure-count"),
-                         info=_c("ha-state_info", "last-switchover-reason_info"), by=(), node=node)
+                         info=_c("ha-state_info", "last-switchover-reason_info"), by=(),
+                         node=node, start=start, end=end)
 
 
 # ------------------------------------------------------------------ network
 
-def vlan_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def vlan_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest VLAN sub-interface per switch and VLAN id."""
-    return _latest(spark, folder, ["vlan-interfaces.subinterface"], by="id", node=node)
+    return _latest(spark, folder, ["vlan-interfaces.subinterface"], by="id", node=node, start=start, end=end)
 
 
-def stp_changes(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN) -> DataFrame:
+def stp_changes(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN,
+                start=None, end=None) -> DataFrame:
     """Mean spanning-tree topology changes per instance and bucket."""
-    return _bucket_means(spark, folder, ["stp-detail.topology-changes"], "instance", span_s, node)
+    return _bucket_means(spark, folder, ["stp-detail.topology-changes"], "instance", span_s, node, start, end)
 
 
-def stp_root(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def stp_root(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest root cost, designated root priority, topology changes and bridge priority."""
     return _latest(spark, folder, ["stp-detail.root-cost", "stp-detail.designated-root-priority",
                                    "stp-detail.topology-changes", "stp-detail.bridge-priority"],
-                   by="instance", node=node)
+                   by="instance", node=node, start=start, end=end)
 
 
 STP_ROOT_SQL = """
@@ -171,113 +177,118 @@ GROUP BY 1, 2
 """
 
 
-def arp_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def arp_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """ARP addresses, hardware addresses and interfaces seen per switch and VRF."""
     return entity_stitch(spark, folder, numeric=(),
                          info=_c("arp-entry.address_info", "arp-entry.hardware_info", "arp-entry.interface_info"),
-                         by=("vrf",), node=node)
+                         by=("vrf",), node=node, start=start, end=end)
 
 
-def lldp_status(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def lldp_status(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest LLDP enabled flag and frame counters per switch."""
     return _latest(spark, folder, ["lldp-state-details.enabled", "lldp-state-details.frame-in",
                                    "lldp-state-details.frame-out", "lldp-state-details.entries-aged-out",
-                                   "lldp-state-details.frame-error-in"], node=node)
+                                   "lldp-state-details.frame-error-in"], node=node, start=start, end=end)
 
 
-def lldp_intfs(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def lldp_intfs(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Interfaces running LLDP per switch."""
-    return info_text_values(spark, folder, C + "lldp-intf-details.if-name_info", node=node)
+    return info_text_values(spark, folder, C + "lldp-intf-details.if-name_info", node=node, start=start, end=end)
 
 
-def switchport_pie(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def switchport_pie(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Number of switches per switchport operating mode text."""
-    t = info_text_values(spark, folder, C + "port-details.oper-mode_info", node=node)
+    t = info_text_values(spark, folder, C + "port-details.oper-mode_info", node=node, start=start, end=end)
     return t.groupBy(F.col("info_value").alias("oper_mode")).agg(F.count_distinct("node_id").alias("n_switches"))
 
 
-def bgp_afi(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def bgp_afi(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """BGP address families seen per switch."""
     return info_text_values(spark, folder,
-                            C + "bgp-route-vrfs.bgp-route-vrf.bgp-route-afs.bgp-route-af.afi-safi_info", node=node)
+                            C + "bgp-route-vrfs.bgp-route-vrf.bgp-route-afs.bgp-route-af.afi-safi_info",
+                            node=node, start=start, end=end)
 
 
-def bgp_rd(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def bgp_rd(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """BGP route distinguishers seen per switch."""
-    return info_text_values(spark, folder, C + "bgp-route-rds.bgp-route-rd.rd-value_info", node=node)
+    return info_text_values(spark, folder, C + "bgp-route-rds.bgp-route-rd.rd-value_info",
+                            node=node, start=start, end=end)
 
 
-def ospf_state(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def ospf_state(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """OSPF operating modes seen per switch."""
-    return info_text_values(spark, folder, C + "ospf-state.op-mode_info", node=node)
+    return info_text_values(spark, folder, C + "ospf-state.op-mode_info", node=node, start=start, end=end)
 
 
-def rib_counts(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def rib_counts(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest IPv4 and IPv6 routing table sizes per switch."""
-    return _latest(spark, folder, ["rib-ipv4-ni.num-entries", "rib-ipv6-ni.num-entries"], node=node)
+    return _latest(spark, folder, ["rib-ipv4-ni.num-entries", "rib-ipv6-ni.num-entries"],
+                   node=node, start=start, end=end)
 
 
-def fib_summary(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def fib_summary(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest forwarding table prefix counts per switch."""
     return _latest(spark, folder, ["fib-ni-entry.num-pfx", "fib-ni-entry.num-pfx-fwd",
-                                   "fib-ni-entry.num-pfx-non-fwd"], node=node)
+                                   "fib-ni-entry.num-pfx-non-fwd"], node=node, start=start, end=end)
 
 
-def fib_vrf(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def fib_vrf(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Forwarding instances seen per switch."""
-    return info_text_values(spark, folder, C + "fib-ni-entry.instance-name_info", node=node)
+    return info_text_values(spark, folder, C + "fib-ni-entry.instance-name_info", node=node, start=start, end=end)
 
 
-def adjacency(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def adjacency(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest adjacency table counts per switch."""
     return _latest(spark, folder, ["adjacency-table.num-adjacencies", "adjacency-table.num-complete-adjacencies",
-                                   "adjacency-table.num-incomplete-adjacencies"], node=node)
+                                   "adjacency-table.num-incomplete-adjacencies"], node=node, start=start, end=end)
 
 
-def ipv4_routes(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def ipv4_routes(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Forwarding entries whose address has no colon (IPv4) per switch."""
-    return info_text_values(spark, folder, C + "fib-ni-entry.fib-entries.ip-addr_info", node=node,
+    return info_text_values(spark, folder, C + "fib-ni-entry.fib-entries.ip-addr_info", node=node, start=start, end=end,
                             pattern="^[^:]*$")
 
 
-def ipv6_routes(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def ipv6_routes(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Forwarding entries whose address has a colon (IPv6) per switch."""
-    return info_text_values(spark, folder, C + "fib-ni-entry.fib-entries.ip-addr_info", node=node,
+    return info_text_values(spark, folder, C + "fib-ni-entry.fib-entries.ip-addr_info", node=node, start=start, end=end,
                             pattern=":")
 
 
-def vrf_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def vrf_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Address families configured per switch."""
-    return info_text_values(spark, folder, C + "address-family-entry.address-family_info", node=node)
+    return info_text_values(spark, folder, C + "address-family-entry.address-family_info",
+                            node=node, start=start, end=end)
 
 
-def dhcp_stats(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def dhcp_stats(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest DHCPv6 relay binding counts per switch."""
     return _latest(spark, folder, ["dhcpv6-relay-binding-stats.bndg-cnt", "dhcpv6-relay-binding-stats.iana-bndg-cnt",
                                    "dhcpv6-relay-binding-stats.iapd-bndg-cnt",
-                                   "dhcpv6-relay-binding-stats.bulk-lq-bndg-cnt"], node=node)
+                                   "dhcpv6-relay-binding-stats.bulk-lq-bndg-cnt"], node=node, start=start, end=end)
 
 
-def ntp_peers(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def ntp_peers(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest NTP association figures per switch and association id."""
     return _latest(spark, folder, ["ntp-associations.peer-stratum", "ntp-associations.delay",
                                    "ntp-associations.jitter", "ntp-associations.offset",
                                    "ntp-associations.poll", "ntp-associations.peer-reach"],
-                   by="assoc-id", node=node)
+                   by="assoc-id", node=node, start=start, end=end)
 
 
 # -------------------------------------------------------------------- power
 
-def poe_summary(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def poe_summary(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest PoE power figures and power-supply count per switch."""
     return _latest(spark, folder, ["consumed-poe-power", "power-budget", "unused-power", "total-power",
-                                   "rsvd-power", "alloc-power", "num-ps"], node=node)
+                                   "rsvd-power", "alloc-power", "num-ps"], node=node, start=start, end=end)
 
 
-def psu_budget(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def psu_budget(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Power supplies and budget per switch; B is Connected when it reports power."""
     t = _latest(spark, folder, ["ps-a", "ps-b", "power-budget", "consumed-poe-power",
-                                "poe-switch.consumed-system-power", "poe-switch.available-power"], node=node)
+                                "poe-switch.consumed-system-power", "poe-switch.available-power"],
+                                node=node, start=start, end=end)
     return t.withColumn("ps_b_status", F.when(F.col("ps_b") > 0, "Connected").otherwise("Not Installed"))
 
 
@@ -301,87 +312,90 @@ SELECT *, CASE WHEN ps_b > 0 THEN 'Connected' ELSE 'Not Installed' END AS ps_b_s
 """
 
 
-def poe_module(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def poe_module(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest PoE module power and port counts per switch."""
     return _latest(spark, folder, ["poe-module.available-power", "poe-module.used-power",
                                    "poe-module.remaining-power", "poe-module.num-ports",
-                                   "poe-module.used-ports", "poe-module.free-ports"], node=node)
+                                   "poe-module.used-ports", "poe-module.free-ports"], node=node, start=start, end=end)
 
 
-def poe_ports(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def poe_ports(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Per PoE port: latest operating and used power, and its state texts."""
     return entity_stitch(spark, folder, numeric=_c("poe-port-detail.oper-power", "poe-port-detail.power-used"),
-                         info=_c("poe-port-detail.oper-state_info"), by=("intf-name",), node=node)
+                         info=_c("poe-port-detail.oper-state_info"), by=("intf-name",), node=node, start=start, end=end)
 
 
 def _components(df: DataFrame, pattern: str) -> DataFrame:
     return df.filter(F.col("component").rlike(pattern))
 
 
-def psu_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def psu_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Type and capacity properties of each power supply component."""
-    return _components(property_pivot(spark, folder, names=("type", "capacity"), node=node), "^PowerSupply")
+    return _components(property_pivot(spark, folder, names=("type", "capacity"),
+                                      node=node, start=start, end=end), "^PowerSupply")
 
 
-def fan_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def fan_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Speed property of each fan component."""
-    return _components(property_pivot(spark, folder, names=("speed",), node=node), "^Fan")
+    return _components(property_pivot(spark, folder, names=("speed",), node=node, start=start, end=end), "^Fan")
 
 
-def psu_detail(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def psu_detail(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Input and output voltage, current and power of each power supply, as numbers."""
     names = ("input-voltage", "input-current", "input-power", "output-voltage", "output-current",
              "output-power", "power-factor")
-    return _components(property_pivot(spark, folder, names=names, numeric=True, node=node), "^PowerSupply")
+    return _components(property_pivot(spark, folder, names=names, numeric=True,
+                                      node=node, start=start, end=end), "^PowerSupply")
 
 
-def _sensor_states(spark, folder, pattern: str, node=None) -> DataFrame:
-    t = entity_stitch(spark, folder, numeric=(), info=(SENSOR_STATE,), by=("name", "location"), node=node)
+def _sensor_states(spark, folder, pattern: str, node=None, start=None, end=None) -> DataFrame:
+    t = entity_stitch(spark, folder, numeric=(), info=(SENSOR_STATE,), by=("name", "location"),
+                      node=node, start=start, end=end)
     return t.filter(F.col("by_values")[0].rlike(pattern))
 
 
-def psu_platform(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def psu_platform(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """State texts of power-supply sensors per switch, name and location."""
-    return _sensor_states(spark, folder, "(?i)power supply", node)
+    return _sensor_states(spark, folder, "(?i)power supply", node, start, end)
 
 
-def fan_platform(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def fan_platform(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """State texts of fan sensors per switch, name and location."""
-    return _sensor_states(spark, folder, "(?i)fan", node)
+    return _sensor_states(spark, folder, "(?i)fan", node, start, end)
 
 
 # ----------------------------------------------------------------- security
 
-def eapol_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def eapol_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest 802.1X EAPOL frame counters per switch."""
     return _latest(spark, folder, ["dot1x-global-stats.eapol-rx", "dot1x-global-stats.eapol-tx",
                                    "dot1x-global-stats.eapol-rx-start", "dot1x-global-stats.eapol-rx-logoff",
                                    "dot1x-global-stats.eapol-rx-resp-id", "dot1x-global-stats.eapol-rx-resp",
-                                   "dot1x-global-stats.eapol-rx-invalid"], node=node)
+                                   "dot1x-global-stats.eapol-rx-invalid"], node=node, start=start, end=end)
 
 
-def trustsec_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def trustsec_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """TrustSec device tag, lifetime, server count and status texts per switch."""
     return entity_stitch(spark, folder,
                          numeric=_c("cts-env-data.device-sgt", "cts-env-data.life-time",
                                     "cts-env-data.total-num-servers"),
                          info=_c("cts-env-data.status_info", "cts-env-data.last-updated-time_info"),
-                         by=(), node=node)
+                         by=(), node=node, start=start, end=end)
 
 
-def acl_types(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def acl_types(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Access list types seen per switch."""
-    return info_text_values(spark, folder, C + "access-control-list-type_info", node=node)
+    return info_text_values(spark, folder, C + "access-control-list-type_info", node=node, start=start, end=end)
 
 
-def macsec_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def macsec_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest MACsec packet counters per switch."""
     return _latest(spark, folder, ["rx-badtag-pkts", "rx-nosci-pkts", "tx-encrypted-pkts", "tx-protected-pkts"],
-                   node=node)
+                   node=node, start=start, end=end)
 
 
-def mka_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def mka_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest MKA protocol data unit counters per switch."""
     return _latest(spark, folder, ["mkpdu-stats-rx", "mkpdu-stats-rx-distcak", "mkpdu-stats-tx-distcak"],
-                   node=node)
+                   node=node, start=start, end=end)
 

@@ -44,9 +44,9 @@ def _drop_names(df: DataFrame, col: str, words: Sequence[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- switch list
 
-def switch_list(spark: SparkSession, folder: str) -> DataFrame:
+def switch_list(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Switches that report five-second CPU, with their point counts."""
-    pts = _pts(spark, folder, metrics=[C + "five-seconds"])
+    pts = _pts(spark, folder, metrics=[C + "five-seconds"], start=start, end=end)
     return (pts.groupBy("node_id")
             .agg(F.count_distinct("frame_id", "ordinal").alias("n_points"))
             .orderBy("node_id"))
@@ -70,9 +70,9 @@ def _texts(metric: str):
     return F.when(F.size(s) > 0, s)
 
 
-def device_overview(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def device_overview(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Per switch, every software version and reboot reason it reported."""
-    pts = _pts(spark, folder, metrics=[VERSION_INFO, REBOOT_INFO], node=node)
+    pts = _pts(spark, folder, metrics=[VERSION_INFO, REBOOT_INFO], node=node, start=start, end=end)
     return pts.groupBy("node_id").agg(_texts(VERSION_INFO).alias("versions"),
                                       _texts(REBOOT_INFO).alias("reboot_reasons"))
 
@@ -92,14 +92,14 @@ GROUP BY node_id
 
 # ------------------------------------------------------------------ CPU gauge
 
-def cpu_gauge(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def cpu_gauge(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest five-second CPU and the five-minute bucket it falls in.
 
     The newest row overall lies in the newest bucket, so one global
     aggregate with `max_by` answers it; partial aggregation keeps the shuffle
     to one row per task.
     """
-    pts = _pts(spark, folder, metrics=[C + "five-seconds"], node=node)
+    pts = _pts(spark, folder, metrics=[C + "five-seconds"], node=node, start=start, end=end)
     out = pts.agg(F.max("ts").alias("_ts"), latest_of("value").alias("cpu_5sec"))
     return (out.filter(F.col("_ts").isNotNull())
             .select(time_bucket("_ts", FIVE_MIN).alias("bucket"), "cpu_5sec"))
@@ -122,9 +122,9 @@ def _pct(num, den, digits: int = 1):
     return F.when(den != 0, F.round(F.try_divide(num, den) * 100, digits))
 
 
-def mem_gauge(spark: SparkSession, folder: str, node=None, pool: str = "Processor") -> DataFrame:
+def mem_gauge(spark: SparkSession, folder: str, node=None, pool: str = "Processor", start=None, end=None) -> DataFrame:
     """Use of one memory pool (default `Processor`) as a percentage."""
-    pts = _pts(spark, folder, metrics=[C + "used-memory", C + "total-memory"], node=node)
+    pts = _pts(spark, folder, metrics=[C + "used-memory", C + "total-memory"], node=node, start=start, end=end)
     pts = pts.filter((F.col("encoding_path") == MEMORY_PATH) & (key_value("name") == pool))
     out = pts.agg(latest_of("value", F.col("metric_name") == C + "used-memory").alias("used"),
                   latest_of("value", F.col("metric_name") == C + "total-memory").alias("total"))
@@ -155,9 +155,9 @@ def _poe_node_pct(consumed, budget):
     return F.when(budget > 0, F.round(F.try_divide(consumed, budget) * 100, 1)).otherwise(F.lit(0.0))
 
 
-def poe_gauge(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def poe_gauge(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Mean over switches of PoE power consumed as a share of budget."""
-    per_node = latest_values(_pts(spark, folder, node=node), [POE_CONSUMED, POE_BUDGET],
+    per_node = latest_values(_pts(spark, folder, node=node, start=start, end=end), [POE_CONSUMED, POE_BUDGET],
                              ["node_id"], names=["consumed", "budget"])
     per_node = per_node.select(_poe_node_pct(F.col("consumed"), F.col("budget")).alias("p"))
     return per_node.agg(F.avg("p").alias("pct"))
@@ -180,9 +180,9 @@ SELECT avg(CASE WHEN budget > 0 THEN round(consumed / budget * 100, 1) ELSE 0 EN
 CPU_METRICS = [C + "five-seconds", C + "one-minute", C + "five-minutes"]
 
 
-def cpu_trend(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN) -> DataFrame:
+def cpu_trend(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN, start=None, end=None) -> DataFrame:
     """Mean device CPU (5 s, 1 min, 5 min) per switch and bucket."""
-    df = bucket_means(_pts(spark, folder, node=node), CPU_METRICS, ["node_id"], span_s,
+    df = bucket_means(_pts(spark, folder, node=node, start=start, end=end), CPU_METRICS, ["node_id"], span_s,
                       names=["sec5", "min1", "min5"])
     return df.select("node_id", "bucket", "sec5", "min1", "min5")
 
@@ -210,14 +210,14 @@ def _by_name(pts: DataFrame) -> DataFrame:
 
 
 def intf_throughput(spark: SparkSession, folder: str, node=None, row_cap: int = 200,
-                    n_series: int = 10) -> DataFrame:
+                    n_series: int = 10, start=None, end=None) -> DataFrame:
     """Mean raw octet counters per interface name and bucket, as the overview charts them.
 
     The chart keeps the first `row_cap` rows by the name's total input, then
     the `n_series` busiest names of those rows. Both cuts are bounded sorts
     (`TakeOrderedAndProject`), never a global sort of the whole table.
     """
-    pts = _drop_names(_by_name(_pts(spark, folder, metrics=[IN_OCTETS, OUT_OCTETS], node=node)),
+    pts = _drop_names(_by_name(_pts(spark, folder, metrics=[IN_OCTETS, OUT_OCTETS], node=node, start=start, end=end)),
                       "name", SKIP_INTF)
     means = bucket_means(pts, [IN_OCTETS, OUT_OCTETS], ["name"], FIVE_MIN,
                          names=["in_octets", "out_octets"])
@@ -252,9 +252,9 @@ SENSOR_READING = C + "environment-sensor.current-reading"
 SENSOR_STATE = C + "environment-sensor.state_info"
 
 
-def env_temp(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def env_temp(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest reading and state text per switch, sensor name and location."""
-    pts = _pts(spark, folder, metrics=[SENSOR_READING, SENSOR_STATE], node=node)
+    pts = _pts(spark, folder, metrics=[SENSOR_READING, SENSOR_STATE], node=node, start=start, end=end)
     pts = pts.withColumns({"name": key_value("name"), "location": key_value("location")})
     pts = pts.filter(F.col("name").isNotNull() & (F.col("name") != "") & F.col("location").isNotNull())
     return (pts.groupBy("node_id", "location", "name")
@@ -282,9 +282,10 @@ GROUP BY node_id, location, name
 PROC_CPU = C + "cpu-usage-processes.cpu-usage-process.five-seconds"
 
 
-def top_proc_cpu(spark: SparkSession, folder: str, node=None, n: int = 10) -> DataFrame:
+def top_proc_cpu(spark: SparkSession, folder: str, node=None, n: int = 10, start=None, end=None) -> DataFrame:
     """The n processes (by name, across switches) with the highest latest 5 s CPU."""
-    pts = _by_name(_pts(spark, folder, metrics=[PROC_CPU], node=node)).filter(F.col("name").isNotNull())
+    pts = _by_name(_pts(spark, folder, metrics=[PROC_CPU],
+                        node=node, start=start, end=end)).filter(F.col("name").isNotNull())
     latest = pts.groupBy("name").agg(latest_of("value").alias("cpu"))
     top = latest.orderBy(nan_to_null("cpu").desc_nulls_last(), F.col("name").asc()).limit(n)
     # n rows: numbering them in one task is bounded by n, not by the data.
@@ -305,9 +306,10 @@ FROM l ORDER BY rank LIMIT 10
 
 
 def proc_cpu_time(spark: SparkSession, folder: str, node=None, row_cap: int = 200,
-                  n_series: int = 5) -> DataFrame:
+                  n_series: int = 5, start=None, end=None) -> DataFrame:
     """Per-process CPU trend for the processes with the highest peak bucket mean."""
-    pts = _by_name(_pts(spark, folder, metrics=[PROC_CPU], node=node)).filter(F.col("name").isNotNull())
+    pts = _by_name(_pts(spark, folder, metrics=[PROC_CPU],
+                        node=node, start=start, end=end)).filter(F.col("name").isNotNull())
     means = bucket_means(pts, [PROC_CPU], ["name"], FIVE_MIN, names=["cpu"])
     peaks = means.groupBy("name").agg(F.max("cpu").alias("peak")).filter(F.col("peak") > 0)
     ranked = means.join(peaks, "name")
@@ -334,9 +336,10 @@ SELECT bucket, name, cpu FROM c WHERE name IN (SELECT name FROM top)
 MEM_METRICS = [C + "total-memory", C + "used-memory", C + "free-memory", C + "lowest-usage"]
 
 
-def mem_pool(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def mem_pool(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Memory pools per switch in MB, with used percent from the rounded MB."""
-    pts = _pts(spark, folder, metrics=MEM_METRICS, node=node).withColumn("pool", key_value("name"))
+    pts = _pts(spark, folder, metrics=MEM_METRICS,
+               node=node, start=start, end=end).withColumn("pool", key_value("name"))
     pts = pts.filter(F.col("pool").isNotNull())
     lat = latest_values(pts, MEM_METRICS, ["node_id", "pool"], names=["t", "u", "f", "l"])
     mb = {f"{n}_mb": F.round(F.col(s) / 1048576, 2)
@@ -361,9 +364,9 @@ SELECT *, CASE WHEN total_mb <> 0 THEN round(used_mb / total_mb * 100, 1) END AS
 """
 
 
-def mem_pool_names(spark: SparkSession, folder: str) -> DataFrame:
+def mem_pool_names(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Every pool name text reported on memory paths, with the number of switches."""
-    pts = _pts(spark, folder, metrics=["net.keys.name_info"])
+    pts = _pts(spark, folder, metrics=["net.keys.name_info"], start=start, end=end)
     pts = pts.filter(F.col("encoding_path").contains("memory") & F.col("info_value").isNotNull())
     return pts.groupBy(F.col("info_value").alias("pool")).agg(F.count_distinct("node_id").alias("n_nodes"))
 
@@ -375,9 +378,9 @@ GROUP BY 1
 """
 
 
-def temp_chart(spark: SparkSession, folder: str, node=None, n_series: int = 10) -> DataFrame:
+def temp_chart(spark: SparkSession, folder: str, node=None, n_series: int = 10, start=None, end=None) -> DataFrame:
     """Mean temperature per bucket for the hottest temperature sensors (by name)."""
-    pts = _by_name(_pts(spark, folder, metrics=[SENSOR_READING], node=node))
+    pts = _by_name(_pts(spark, folder, metrics=[SENSOR_READING], node=node, start=start, end=end))
     pts = pts.filter(F.col("name").rlike("(?i)temp"))
     means = bucket_means(pts, [SENSOR_READING], ["name"], FIVE_MIN, names=["reading"])
     return keep_top(means, "name", "reading", n_series).select("bucket", "name", "reading")
@@ -395,9 +398,9 @@ SELECT bucket, name, reading FROM m WHERE name IN (SELECT name FROM top)
 """
 
 
-def psu_fan_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def psu_fan_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest power-supply and fan sensor readings per switch and location."""
-    pts = _by_name(_pts(spark, folder, metrics=[SENSOR_READING], node=node))
+    pts = _by_name(_pts(spark, folder, metrics=[SENSOR_READING], node=node, start=start, end=end))
     kind = (F.when(F.col("name").rlike("(?i)power supply"), "psu")
             .when(F.col("name").rlike("(?i)fan"), "fan"))
     pts = pts.withColumns({"kind": kind, "location": key_value("location")}).filter(F.col("kind").isNotNull())
@@ -422,9 +425,9 @@ INTF_ERR_METRICS = [C + "speed", C + "statistics.in-errors", C + "statistics.out
                     IN_OCTETS, OUT_OCTETS, C + "statistics.in-discards"]
 
 
-def intf_errors(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def intf_errors(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest speed, error, discard and octet counters per interface name."""
-    pts = _drop_names(_by_name(_pts(spark, folder, metrics=INTF_ERR_METRICS, node=node)),
+    pts = _drop_names(_by_name(_pts(spark, folder, metrics=INTF_ERR_METRICS, node=node, start=start, end=end)),
                       "name", ["Null0", "Loopback", "Vlan"])
     return latest_values(pts, INTF_ERR_METRICS, ["name"],
                          names=["speed", "in_errors", "out_errors", "in_octets", "out_octets",
@@ -451,9 +454,10 @@ RATE_METRICS = [C + "statistics.rx-kbps", C + "statistics.tx-kbps", C + "statist
                 C + "statistics.tx-pps"]
 
 
-def intf_rates(spark: SparkSession, folder: str, node=None, n_series: int = 10) -> DataFrame:
+def intf_rates(spark: SparkSession, folder: str, node=None, n_series: int = 10, start=None, end=None) -> DataFrame:
     """Mean kbps and pps per interface and bucket for the busiest interfaces."""
-    pts = _drop_names(_by_name(_pts(spark, folder, metrics=RATE_METRICS, node=node)), "name", SKIP_INTF)
+    pts = _drop_names(_by_name(_pts(spark, folder, metrics=RATE_METRICS,
+                                    node=node, start=start, end=end)), "name", SKIP_INTF)
     means = bucket_means(pts, RATE_METRICS, ["name"], FIVE_MIN,
                          names=["rx_kbps", "tx_kbps", "rx_pps", "tx_pps"])
     means = means.filter((F.col("rx_kbps") > 0) | (F.col("tx_kbps") > 0))
@@ -480,9 +484,10 @@ SELECT * FROM k WHERE name IN (SELECT name FROM top)
 """
 
 
-def total_octets_trend(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def total_octets_trend(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Total input octets per bucket as the sum of per-interface means."""
-    pts = _drop_names(_by_name(_pts(spark, folder, metrics=[IN_OCTETS], node=node)), "name", SKIP_INTF)
+    pts = _drop_names(_by_name(_pts(spark, folder, metrics=[IN_OCTETS],
+                                    node=node, start=start, end=end)), "name", SKIP_INTF)
     means = bucket_means(pts, [IN_OCTETS], ["name"], FIVE_MIN, names=["m"])
     return means.groupBy("bucket").agg(F.sum("m").alias("total"))
 
@@ -504,9 +509,9 @@ STP_ROOT_COST = C + "stp-detail.root-cost"
 STP_CHANGES = C + "stp-detail.topology-changes"
 
 
-def stp_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def stp_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest root cost and topology changes per switch and instance."""
-    pts = _pts(spark, folder, metrics=[STP_ROOT_COST, STP_CHANGES], node=node)
+    pts = _pts(spark, folder, metrics=[STP_ROOT_COST, STP_CHANGES], node=node, start=start, end=end)
     pts = pts.withColumn("instance", key_value("instance")).filter(F.col("instance").isNotNull())
     return latest_values(pts, [STP_ROOT_COST, STP_CHANGES], ["node_id", "instance"],
                          names=["root_cost", "topology_changes"])
@@ -527,13 +532,13 @@ FROM p WHERE instance IS NOT NULL GROUP BY node_id, instance
 MAC_INFO = C + "matm-mac-entry.mac_info"
 
 
-def _mac_rows(spark, folder, node):
-    return _pts(spark, folder, metrics=[MAC_INFO], node=node)
+def _mac_rows(spark, folder, node, start, end):
+    return _pts(spark, folder, metrics=[MAC_INFO], node=node, start=start, end=end)
 
 
-def mac_table(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def mac_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Distinct MAC addresses per switch and table type."""
-    pts = _mac_rows(spark, folder, node).withColumn("table_type", key_value("table-type"))
+    pts = _mac_rows(spark, folder, node, start, end).withColumn("table_type", key_value("table-type"))
     out = pts.groupBy("node_id", "table_type").agg(
         F.array_sort(F.collect_set("info_value")).alias("macs"))
     return out.withColumn("n_macs", F.size("macs").cast("long"))
@@ -548,9 +553,9 @@ GROUP BY 1, 2
 """
 
 
-def mac_count(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def mac_count(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Distinct MACs over the selected switches, and the sum of per-switch counts."""
-    pts = _mac_rows(spark, folder, node).filter(F.col("info_value").isNotNull())
+    pts = _mac_rows(spark, folder, node, start, end).filter(F.col("info_value").isNotNull())
     per_node = (pts.select("node_id", "info_value").distinct()
                 .groupBy("info_value").agg(F.count("*").alias("n_nodes")))
     return per_node.agg(F.count("*").alias("n_distinct"),
@@ -570,9 +575,10 @@ POE_PS_A = C + "ps-a"
 POE_PS_B = C + "ps-b"
 
 
-def poe_budget(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def poe_budget(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest PoE budget, consumption and power-supply B status per switch."""
-    lat = latest_values(_pts(spark, folder, node=node), [POE_PS_A, POE_PS_B, POE_BUDGET, POE_CONSUMED],
+    lat = latest_values(_pts(spark, folder,
+                             node=node, start=start, end=end), [POE_PS_A, POE_PS_B, POE_BUDGET, POE_CONSUMED],
                         ["node_id"], names=["ps_a", "ps_b", "budget", "consumed"])
     return lat.select("node_id", "ps_a", "ps_b", "budget", "consumed",
                       F.when(F.col("ps_b") > 0, "Connected").otherwise("Not Installed").alias("psb_status"),
@@ -596,9 +602,9 @@ FROM l
 """
 
 
-def poe_headroom(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def poe_headroom(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """PoE budget minus consumption, and the share consumed, per switch."""
-    lat = latest_values(_pts(spark, folder, node=node), [POE_BUDGET, POE_CONSUMED], ["node_id"],
+    lat = latest_values(_pts(spark, folder, node=node, start=start, end=end), [POE_BUDGET, POE_CONSUMED], ["node_id"],
                         names=["budget", "consumed"])
     return lat.select("node_id", "budget", "consumed",
                       (F.col("budget") - F.col("consumed")).alias("headroom"),
@@ -620,9 +626,10 @@ FROM l
 
 # ------------------------------------------------------------------------ NTP
 
-def ntp_status(spark: SparkSession, folder: str, node=None) -> DataFrame:
+def ntp_status(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """NTP stratum and offset per switch, with a synchronized flag."""
-    lat = latest_values(_pts(spark, folder, node=node), [C + "stratum", C + "offset"], ["node_id"],
+    lat = latest_values(_pts(spark, folder,
+                             node=node, start=start, end=end), [C + "stratum", C + "offset"], ["node_id"],
                         names=["stratum", "offset"])
     status = (F.when(F.col("stratum").isNull(), F.lit(None).cast("string"))
               .when(F.col("stratum") < 16, "Synchronized").otherwise("Unsynchronized"))
@@ -643,9 +650,9 @@ FROM l
 
 # --------------------------------------------------------- telemetry health
 
-def sub_health(spark: SparkSession, folder: str) -> DataFrame:
+def sub_health(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Distinct metric names per node, subscription and encoding path."""
-    pts = points(spark, folder).filter(F.col("subscription_id").isNotNull())
+    pts = _pts(spark, folder, start=start, end=end).filter(F.col("subscription_id").isNotNull())
     return (pts.groupBy("node_id", "subscription_id", "encoding_path")
             .agg(F.count_distinct("metric_name").alias("n_metrics"), F.max("ts").alias("last_ts")))
 
@@ -656,10 +663,10 @@ FROM metric_points WHERE subscription_id IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def data_volume(spark: SparkSession, folder: str) -> DataFrame:
+def data_volume(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Series reporting and true point count per subscription and five-minute bucket."""
     from telemetra.functions.exprs import keys_text
-    pts = points(spark, folder).filter(F.col("subscription_id").isNotNull()
+    pts = _pts(spark, folder, start=start, end=end).filter(F.col("subscription_id").isNotNull()
                                        & F.col("metric_name").startswith(C))
     pts = pts.withColumns({"bucket": time_bucket("ts", FIVE_MIN), "kt": keys_text()})
     return pts.groupBy("subscription_id", "bucket").agg(
@@ -679,9 +686,9 @@ SUBS_MAX = C + "mdt-system-status.subs-max-num"
 SUBS_VALID = C + "mdt-system-status.subs-valid-num"
 
 
-def subs_capacity(spark: SparkSession, folder: str) -> DataFrame:
+def subs_capacity(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Fleet maximum of each switch's latest configured and valid subscription counts."""
-    lat = latest_values(points(spark, folder), [SUBS_MAX, SUBS_VALID], ["node_id"],
+    lat = latest_values(_pts(spark, folder, start=start, end=end), [SUBS_MAX, SUBS_VALID], ["node_id"],
                         names=["mx", "vd"])
     return lat.agg(F.max(nan_to_null("mx")).alias("subs_max"), F.max(nan_to_null("vd")).alias("subs_valid"))
 
@@ -699,9 +706,9 @@ SELECT max(mx) FILTER (WHERE NOT (lower(mx::VARCHAR) = 'nan')) AS subs_max,
 """
 
 
-def sub_by_path(spark: SparkSession, folder: str) -> DataFrame:
+def sub_by_path(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Distinct (path, node, metric) combinations per subscription, with its first path and node."""
-    pts = points(spark, folder).filter(F.col("subscription_id").isNotNull())
+    pts = _pts(spark, folder, start=start, end=end).filter(F.col("subscription_id").isNotNull())
     return pts.groupBy("subscription_id").agg(
         F.count_distinct("encoding_path", "node_id", "metric_name").alias("n_combos"),
         F.count_distinct("frame_id", "ordinal").alias("n_points"),
@@ -804,9 +811,9 @@ def _bucket_stat(agg: str):
 
 def series_chart(spark: SparkSession, folder: str, metric: str = C + "statistics.rx-kbps",
                  agg: str = "avg", series: str = "name", span_s: int = FIVE_MIN, n: int = 10,
-                 node=None) -> DataFrame:
+                 node=None, start=None, end=None) -> DataFrame:
     """Bucket aggregate per series, limited to the n series with the largest total."""
-    pts = _pts(spark, folder, metrics=[metric], node=node)
+    pts = _pts(spark, folder, metrics=[metric], node=node, start=start, end=end)
     if agg != "latest":
         pts = distinct_points(pts)
     pts = pts.withColumns({"series": key_value(series), "bucket": time_bucket("ts", span_s)})
@@ -851,9 +858,9 @@ def property_pivot(spark: SparkSession, folder: str, metric: str = PROPERTY_METR
 
 
 def bucketed_aggregate(spark: SparkSession, folder: str, metric: str = SENSOR_READING,
-                       span_s: int = FIVE_MIN, by: str = "name", node=None) -> DataFrame:
+                       span_s: int = FIVE_MIN, by: str = "name", node=None, start=None, end=None) -> DataFrame:
     """Mean, max, count and latest of one metric per switch, entity and bucket."""
-    pts = distinct_points(_pts(spark, folder, metrics=[metric], node=node))
+    pts = distinct_points(_pts(spark, folder, metrics=[metric], node=node, start=start, end=end))
     pts = pts.withColumns({"key_value": key_value(by), "bucket": time_bucket("ts", span_s)})
     pts = pts.filter(F.col("key_value").isNotNull())
     return pts.groupBy("node_id", "key_value", "bucket").agg(
@@ -873,9 +880,9 @@ FROM p WHERE key_value IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def metadata_listing(spark: SparkSession, folder: str) -> DataFrame:
+def metadata_listing(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Distinct metric names, key names and paths per switch."""
-    pts = points(spark, folder)
+    pts = _pts(spark, folder, start=start, end=end)
     return (pts.groupBy("node_id").agg(
         F.array_sort(F.collect_set("metric_name")).alias("metrics"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(
@@ -909,13 +916,13 @@ SELECT DISTINCT ts, frame_id, ordinal, node_id, metric_name, value, info_value F
 
 
 def entity_census(spark: SparkSession, folder: str, metric: str = IN_OCTETS,
-                  by: str = "node_id") -> DataFrame:
+                  by: str = "node_id", start=None, end=None) -> DataFrame:
     """Distinct entities (key sets) per group among one metric's rows.
 
     `by` is a column of the points or, if there is none of that name, a key.
     """
     from telemetra.functions.exprs import keys_text
-    pts = _pts(spark, folder, metrics=[metric])
+    pts = _pts(spark, folder, metrics=[metric], start=start, end=end)
     if by not in pts.columns:
         pts = pts.withColumn(by, key_value(by))
     return pts.groupBy(by).agg(F.count_distinct(keys_text()).alias("n_entities"),
@@ -929,9 +936,9 @@ FROM metric_points WHERE metric_name = 'net.content.statistics.in-octets' GROUP
 
 
 def fleet_compliance(spark: SparkSession, folder: str,
-                     allowed: Sequence[str] = ("17.12.1", "17.15.2"), as_of=None) -> DataFrame:
+                     allowed: Sequence[str] = ("17.12.1", "17.15.2"), as_of=None, start=None, end=None) -> DataFrame:
     """Latest software version, its compliance, and hours since each switch last reported."""
-    pts = points(spark, folder)
+    pts = _pts(spark, folder, start=start, end=end)
     per_node = pts.groupBy("node_id").agg(
         latest_of("info_value", F.col("metric_name") == VERSION_INFO).alias("version"),
         F.max("ts").alias("last_seen"))
@@ -959,9 +966,9 @@ FROM n
 """
 
 
-def severity_bands(spark: SparkSession, folder: str, pool: str = "Processor") -> DataFrame:
+def severity_bands(spark: SparkSession, folder: str, pool: str = "Processor", start=None, end=None) -> DataFrame:
     """Latest CPU, memory and PoE use per switch placed into fixed bands."""
-    pts = points(spark, folder)
+    pts = _pts(spark, folder, start=start, end=end)
     used, total = C + "used-memory", C + "total-memory"
     is_mem = ((F.col("encoding_path") == MEMORY_PATH) & F.col("metric_name").isin(used, total)
               & (key_value("name") == pool))
@@ -1001,10 +1008,10 @@ FROM metric_points GROUP BY yang_module
 """
 
 
-def points_by_subscription(spark: SparkSession, folder: str) -> DataFrame:
+def points_by_subscription(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Point, node and metric counts per subscription, with its registered name."""
     from telemetra.sources.tables import registry
-    counts = points(spark, folder).groupBy("subscription_id").agg(
+    counts = _pts(spark, folder, start=start, end=end).groupBy("subscription_id").agg(
         F.count_distinct("frame_id", "ordinal").alias("n_points"),
         F.count_distinct("node_id").alias("n_nodes"),
         F.count_distinct("metric_name").alias("n_metrics"))
@@ -1025,10 +1032,10 @@ FROM c LEFT JOIN subscription_registry r ON c.subscription_id = r.subscription_i
 """
 
 
-def silent_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+def silent_subscriptions(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Registered subscriptions that never appear in the stored points."""
     from telemetra.sources.tables import registry
-    seen = (points(spark, folder).filter(F.col("subscription_id").isNotNull())
+    seen = (_pts(spark, folder, start=start, end=end).filter(F.col("subscription_id").isNotNull())
             .select("subscription_id").distinct())
     return (registry(spark, folder).join(seen, "subscription_id", "left_anti")
             .select("subscription_id", "name", "xpath", "period_s"))

@@ -7,9 +7,11 @@ nulls, repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
-from oracle import assert_same, duck
+from oracle import assert_same, duck, rows_of
 from telemetra.plans import alerts, dashboards, devices, health, ingest, panels
 
 STATEMENTS = [
@@ -44,3 +46,23 @@ def test_small_tables(spark, small, duck_small, mod, query, const):
 @pytest.mark.parametrize("mod,query,const", STATEMENTS, ids=[q for _, q, _ in STATEMENTS])
 def test_odd_tables(spark, odd, duck_odd, mod, query, const):
     assert_same(getattr(mod, query)(spark, odd), duck_odd, getattr(mod, const))
+
+
+def test_panels_of_a_time_range_equal_panels_of_its_points(spark, small, scratch):
+    start, end = "2026-11-03 06:00:00", "2026-11-05 18:00:00"
+    for name in ("metric_points", "device_points"):
+        rows = spark.read.parquet(f"{small}/{name}.parquet")
+        rows.where(f"ts >= '{start}' and ts < '{end}'").write.parquet(f"{scratch}/{name}.parquet")
+    for panel in (panels.cpu_trend, panels.mac_count, panels.intf_throughput, panels.sub_health, panels.severity_bands,
+                  dashboards.stp_changes, dashboards.psu_platform, dashboards.proc_mem_time, dashboards.lldp_status):
+        got = panel(spark, small, start=start, end=end).toPandas()
+        assert len(got) and rows_of(got) == rows_of(panel(spark, scratch).toPandas()), panel.__name__
+
+
+@pytest.mark.parametrize("module", [panels, dashboards])
+def test_every_panel_takes_a_time_range(module):
+    whole = {"infer_leaf_semantics", "discovered_modules"}  # facts of the whole table
+    for name, panel in inspect.getmembers(module, inspect.isfunction):
+        names = list(inspect.signature(panel).parameters)
+        if panel.__module__ == module.__name__ and not name.startswith("_") and names[:2] == ["spark", "folder"]:
+            assert {"start", "end"} <= set(names) or name in whole | {"points"}, name
