@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.tokens import token_lengths
 from telemetra.operators.running import running_sums
+from telemetra.session import stage
 
 #: Distinct lengths that are summed together in one task.
 _LENGTHS_PER_CHUNK = 4096
@@ -28,7 +29,7 @@ def length_histogram(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     tokens_if_cut, the total when every document is cut to n_tokens. A null or
     empty text has length 0; repeated rows count each time; no documents, no rows.
     """
-    counts = token_lengths(docs, tokenizer).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    counts = stage(token_lengths(docs, tokenizer).groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "lengths")
     sums = running_sums(counts, {"docs_at_least": F.col("n_docs"),
                                  "tokens_at_least": F.col("n_docs") * F.col("n_tokens")},
                         [F.desc("n_tokens")], -F.floor(F.col("n_tokens") / _LENGTHS_PER_CHUNK))
