@@ -206,7 +206,7 @@ def annotations(leaves: DataFrame, lists: DataFrame, leaf_types: DataFrame) -> D
 
     The list path is the longest catalog list prefix of the message path;
     the leaf type is looked up at <list path>/<leaf>, then
-    <list path>/statistics/<leaf>.
+    <list path>/statistics/<leaf>, then under the leaf's name alone.
     """
     module, rooted = split_path(F.col("encoding_path"))
     trip = leaves.select(module.alias("yang_module"), rooted.alias("_path"), "name").distinct().cache()
@@ -217,7 +217,7 @@ def annotations(leaves: DataFrame, lists: DataFrame, leaf_types: DataFrame) -> D
     trip = trip.join(lp, ["yang_module", "_path"], "left")
     cands = trip.select("yang_module", "list_path", "name").distinct().select("*", F.posexplode(F.array(
         F.concat_ws("/", "list_path", "name"),
-        F.concat_ws("/", "list_path", F.lit("statistics"), "name"))).alias("prio", "leaf_path"))
+        F.concat_ws("/", "list_path", F.lit("statistics"), "name"), F.col("name"))).alias("prio", "leaf_path"))
     typed = cands.join(leaf_types.withColumnRenamed("module", "yang_module"), ["yang_module", "leaf_path"])
     best = typed.groupBy("yang_module", "list_path", "name").agg(
         F.min_by(F.struct("data_type", "units", "description"), "prio").alias("t"))

@@ -66,21 +66,47 @@ def _bucket_means(spark, folder, names, by: str | None, span_s: int = FIVE_MIN,
 # ------------------------------------------------------------ infrastructure
 
 def top_proc_mem(spark: SparkSession, folder: str, node=None, n: int = 10, start=None, end=None) -> DataFrame:
-    """The n processes with the most memory held (latest), in MB with 2 decimals."""
-    t = latest_metric_table(spark, folder, _c("holding-memory"), by="name", node=node, start=start, end=end)
-    t = t.select("node_id", F.col("key_value").alias("name"), F.round(F.col("m_1") / MB, 2).alias("holding_mb"))
-    return t.orderBy(F.desc_nulls_last("holding_mb"), "name", "node_id").limit(n)
+    """The n processes with the most memory held (latest, on any switch), in MB with 2 decimals."""
+    pts = restrict(points(spark, folder), metrics=_c("holding-memory"), node=node, start=start, end=end)
+    pts = pts.withColumn("name", key_value("name")).filter(F.col("name").isNotNull())
+    t = latest_values(pts, _c("holding-memory"), ["name"])
+    return (t.select("name", F.round(F.col("m_1") / MB, 2).alias("holding_mb"))
+            .orderBy(F.desc_nulls_last("holding_mb"), "name").limit(n))
+
+
+TOP_PROC_MEM_SQL = """
+WITH p AS (
+  SELECT *, (list_filter(keys, lambda k: k.key = 'name'))[1].value AS name
+  FROM (SELECT * FROM metric_points UNION ALL SELECT * FROM device_points)
+  WHERE metric_name = 'net.content.holding-memory')
+SELECT name, round(arg_max(value, (ts, frame_id, ordinal)) / 1048576, 2) AS holding_mb
+FROM p WHERE name IS NOT NULL GROUP BY name ORDER BY holding_mb DESC NULLS LAST, name LIMIT 10
+"""
 
 
 def proc_mem_time(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN,
                   start=None, end=None) -> DataFrame:
-    """Latest allocated and freed memory in GB per process and bucket."""
+    """Latest allocated and freed memory in GB per process and bucket, on any switch."""
     metrics = _c("allocated-memory", "freed-memory")
     pts = restrict(points(spark, folder), metrics=metrics, node=node, start=start, end=end)
     pts = pts.withColumns({"name": key_value("name"), "bucket": time_bucket("ts", span_s)})
-    t = latest_values(pts.filter(F.col("name").isNotNull()), metrics, ["node_id", "name", "bucket"])
-    return t.select("node_id", "name", "bucket", (F.col("m_1") / GB).alias("allocated_gb"),
-                    (F.col("m_2") / GB).alias("freed_gb"))
+    t = latest_values(pts.filter(F.col("name").isNotNull()), metrics, ["name", "bucket"])
+    return t.select("name", "bucket", (F.col("m_1") / GB).alias("allocated_gb"), (F.col("m_2") / GB).alias("freed_gb"))
+
+
+PROC_MEM_TIME_SQL = """
+WITH p AS (
+  SELECT *, (list_filter(keys, lambda k: k.key = 'name'))[1].value AS name,
+         make_timestamp((epoch_us(ts) // 300000000) * 300000000) AS bucket
+  FROM (SELECT * FROM metric_points UNION ALL SELECT * FROM device_points)
+  WHERE metric_name IN ('net.content.allocated-memory', 'net.content.freed-memory'))
+SELECT name, bucket,
+  arg_max(value, (ts, frame_id, ordinal)) FILTER (WHERE metric_name = 'net.content.allocated-memory')
+    / 1073741824 AS allocated_gb,
+  arg_max(value, (ts, frame_id, ordinal)) FILTER (WHERE metric_name = 'net.content.freed-memory')
+    / 1073741824 AS freed_gb
+FROM p WHERE name IS NOT NULL GROUP BY name, bucket
+"""
 
 
 def dram_pct(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN,
@@ -149,8 +175,23 @@ def vlan_table(spark: SparkSession, folder: str, node=None, start=None, end=None
 
 def stp_changes(spark: SparkSession, folder: str, node=None, span_s: int = FIVE_MIN,
                 start=None, end=None) -> DataFrame:
-    """Mean spanning-tree topology changes per instance and bucket."""
-    return _bucket_means(spark, folder, ["stp-detail.topology-changes"], "instance", span_s, node, start, end)
+    """Mean spanning-tree topology changes per instance and bucket, over all switches."""
+    changes = _c("stp-detail.topology-changes")
+    pts = restrict(points(spark, folder), metrics=changes, node=node, start=start, end=end)
+    pts = pts.withColumn("instance", key_value("instance")).filter(F.col("instance").isNotNull())
+    means = bucket_means(pts, changes, ["instance"], span_s, names=["topology_changes"])
+    return means.select("instance", "bucket", "topology_changes")
+
+
+STP_CHANGES_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (frame_id, ordinal) ts, value, (list_filter(keys, lambda k: k.key = 'instance'))[1].value AS instance
+  FROM (SELECT * FROM metric_points UNION ALL SELECT * FROM device_points)
+  WHERE metric_name = 'net.content.stp-detail.topology-changes')
+SELECT instance, make_timestamp((epoch_us(ts) // 300000000) * 300000000) AS bucket,
+       avg(value) FILTER (WHERE NOT (lower(value::VARCHAR) = 'nan')) AS topology_changes
+FROM p WHERE instance IS NOT NULL GROUP BY 1, 2
+"""
 
 
 def stp_root(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
