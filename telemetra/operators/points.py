@@ -113,3 +113,10 @@ def stitch(pts: DataFrame, numeric: Sequence[str], info: Sequence[str],
     aggs += [distinct_texts(m).alias(f"s_{i + 1}") for i, m in enumerate(info)]
     return (pts.filter(F.col("metric_name").isin(list(numeric) + list(info)))
             .groupBy(*by).agg(*aggs))
+
+
+def or_placeholder(df: DataFrame, **values: object) -> DataFrame:
+    """`df`, or one row of `values` (other columns null) when it has no rows."""
+    row = df.agg(F.count("*").alias("_n")).where("_n = 0").select(
+        *[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in df.schema])
+    return df.unionByName(row)

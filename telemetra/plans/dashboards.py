@@ -297,9 +297,26 @@ def ipv6_routes(spark: SparkSession, folder: str, node=None, start=None, end=Non
 
 
 def vrf_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
-    """Address families configured per switch."""
-    return info_text_values(spark, folder, C + "address-family-entry.address-family_info",
-                            node=node, start=start, end=end)
+    """Address families configured per switch, and the interfaces in its routing instances."""
+    t = entity_stitch(spark, folder, numeric=(), info=_c("address-family-entry.address-family_info", "interface_info"),
+                      by=(), node=node, start=start, end=end)
+    return t.select("node_id", F.col("s_1").alias("address_families"), F.col("s_2").alias("interfaces")).where(
+        "address_families is not null or interfaces is not null")
+
+
+VRF_TABLE_SQL = """
+WITH p AS (
+  SELECT node_id, info_value, metric_name = 'net.content.interface_info' AS is_interface
+  FROM (SELECT * FROM metric_points UNION ALL SELECT * FROM device_points)
+  WHERE metric_name IN ('net.content.address-family-entry.address-family_info', 'net.content.interface_info')
+    AND info_value IS NOT NULL)
+SELECT node_id,
+  CASE WHEN count(*) FILTER (WHERE NOT is_interface) > 0
+       THEN list_sort(list_distinct(list(info_value) FILTER (WHERE NOT is_interface))) END AS address_families,
+  CASE WHEN count(*) FILTER (WHERE is_interface) > 0
+       THEN list_sort(list_distinct(list(info_value) FILTER (WHERE is_interface))) END AS interfaces
+FROM p GROUP BY node_id
+"""
 
 
 def dhcp_stats(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from telemetra.operators.points import or_placeholder
 from telemetra.plans import dashboards, devices
 
 ROWS_EXPECTED = ["tcam_table", "tcam_names", "dp_features", "conn_state", "switchport_table", "component_temp_trend",
@@ -73,3 +74,9 @@ def test_alert_periods_load_and_rollup(spark, scratch):
         "metric_name = 'net.content.cpu'").collect()}
     assert hours == {0: (4, 10.0, 86.0 + 4.0 + 10.0), 1: (1, 99.0, 89.0)}
     assert devices.points_rollup(spark, scratch, f"{scratch}/out").count() == 4
+
+
+def test_an_empty_result_can_show_a_placeholder(spark):
+    rows = spark.createDataFrame([("a", 1)], "name string, n int")
+    assert or_placeholder(rows, name="none").collect() == [("a", 1)]
+    assert or_placeholder(rows.where("n > 1"), name="none").collect() == [("none", None)]
