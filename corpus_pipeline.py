@@ -17,7 +17,7 @@ from telemetra.llm.quality import keep_good_documents
 from telemetra.llm.simhash import keep_one_of_each
 from telemetra.session import stage
 
-#: A document with more recurring lines than this is a copy; the near-duplicate stage decides on it.
+#: Documents with more of their text in common than this are copies; the near-duplicate stage decides on them.
 COPY_SHARE = 0.5
 
 
@@ -27,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that earlier documents have."""
+    """All documents, without lines that earlier documents have; copies keep what they share."""
     return drop_recurring_lines(docs, COPY_SHARE).select(*docs.columns)
 
 

@@ -34,43 +34,58 @@ def _templates(words: Column) -> Column:
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Lines to drop: doc_id, text_hash, and line numbers (from 0) in `lines`.
+    """Lines that earlier documents have: doc_id, text_hash and `sources`.
 
-    Documents are told apart by id and text, so a repeated row is not a second
-    document.
+    Each source stands for the document that had some of the lines first: `chars`
+    they have together, the `size` of the longer of both texts (null if a document
+    repeats itself), and the numbers of the `lines` (from 0). Documents are told
+    apart by id and text, so a repeated row is not a second document.
     """
     line = F.regexp_replace(F.trim(F.regexp_replace("_line", _SPACES, " ")), "[0-9]+", "0")
-    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("_at", "_line"))
-             .select("doc_id", "text_hash", "_at", F.split(line, " ").alias("_words"))
+    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("_size"),
+                         F.posexplode(F.split("text", "\n")).alias("_at", "_line"))
+             .select("doc_id", "text_hash", "_at", "_size", F.length("_line").alias("_chars"), F.split(line, " ").alias("_words"))
              .where(F.size("_words") >= MIN_WORDS)
-             .select("doc_id", "text_hash", "_at", F.explode(_templates(F.col("_words"))).alias("_template")))
+             .select("doc_id", "text_hash", "_at", "_size", "_chars", F.explode(_templates(F.col("_words"))).alias("_template")))
+    place = F.struct("doc_id", "text_hash", "_at", "_size")
     places = lines.groupBy("_template").agg(
-        F.min(F.struct("doc_id", "text_hash", "_at")).alias("_first"), F.max(F.struct("doc_id", "text_hash")).alias("_last"))
+        F.min(place).alias("_first"), F.max(F.struct("doc_id", "text_hash")).alias("_last"))
     shared = places.where(~F.struct("_first.doc_id", "_first.text_hash").eqNullSafe(F.col("_last")))
-    return (lines.join(shared.select("_template", "_first"), "_template")
-            .where(~F.struct("doc_id", "text_hash", "_at").eqNullSafe(F.col("_first")))
-            .groupBy("doc_id", "text_hash").agg(F.collect_set("_at").alias("lines")))
+    found = (lines.join(shared.select("_template", "_first"), "_template")
+             .groupBy("doc_id", "text_hash", "_at", "_size", "_chars").agg(F.min("_first").alias("_first"))
+             .where(~place.eqNullSafe(F.col("_first"))))
+    return _by_source(found)
+
+
+def _by_source(found: DataFrame) -> DataFrame:
+    """Gather lines and the places that had them first into one row for each document."""
+    source = F.struct("_first.doc_id", "_first.text_hash")
+    other = ~source.eqNullSafe(F.struct("doc_id", "text_hash"))
+    return (found.groupBy("doc_id", "text_hash", source.alias("_source"))
+            .agg(F.sum("_chars").alias("chars"), F.max(F.when(other, F.greatest("_size", "_first._size"))).alias("size"),
+                 F.collect_list("_at").alias("lines"))
+            .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("chars", "size", "lines")).alias("sources")))
 
 
 def drop_recurring_lines(docs: DataFrame, copy_share: float = 1.0) -> DataFrame:
     """The documents without lines whose template occurred earlier in another document.
 
     Adds n_lines_dropped and replaces a column of that name; n_chars, if present,
-    follows the text. Every row stays, even when no line is left. A document of
-    whose lines more than `copy_share` recur is a copy rather than a page with
-    boilerplate and can be left whole for a deduplication of documents. Null and
-    empty texts stay as they are.
+    follows the text. Every row stays, even when no line is left. Two documents
+    with more than `copy_share` of the longer one's text in common are copies rather
+    than pages with the same boilerplate. The later one keeps what it shares with
+    the earlier one, so that a deduplication of documents finds both alike; lines
+    from elsewhere are dropped from both. Null and empty texts stay as they are.
     """
     docs = docs.drop("n_lines_dropped")
     found = recurring_lines(docs).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_drop"))
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+        F.flatten(F.filter("sources", lambda x: ~F.coalesce(x["chars"] > copy_share * x["size"], F.lit(False)))["lines"]).alias("_drop"))
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    lines = F.split("text", "\n")
-    drop = F.when(F.size("_drop") <= copy_share * F.size(lines), F.col("_drop"))
-    kept = F.filter(lines, lambda _, at: ~F.array_contains("_drop", at))
-    out = joined.withColumn("_drop", drop).withColumns({
-        "text": F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "n_lines_dropped": F.coalesce(F.size("_drop"), F.lit(0))})
+    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_drop", at))
+    out = joined.withColumns({
+        "text": F.when(F.coalesce(F.size("_drop"), F.lit(0)) <= 0, F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "n_lines_dropped": F.greatest(F.coalesce(F.size("_drop"), F.lit(0)), F.lit(0))})
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), F.col("n_chars")))
     return out.select(*docs.columns, "n_lines_dropped")

@@ -27,3 +27,13 @@ def test_copies_can_stay_whole(spark):
     docs = spark.createDataFrame([(1, f"{A}\n{PASSAGE}"), (2, f"{A}\n{PASSAGE}")], "doc_id long, text string")
     assert {r.text for r in line_templates.drop_recurring_lines(docs, 0.6).collect()} == {f"{A}\n{PASSAGE}"}
     assert line_templates.drop_recurring_lines(docs.where("false")).count() == 0
+
+
+def test_short_pages_are_no_copies(spark):
+    header, footer = "welcome to the pages of our town", "write to the editors of this page"
+    body = {i: " ".join(f"{w}{chr(97 + i)}" for w in PASSAGE.split()[:20]) for i in range(3)}
+    pages = [(i, f"{header}\n{body[i]}\n{footer}") for i in range(3)]
+    docs = spark.createDataFrame([*pages, (3, pages[1][1])], "doc_id long, text string")
+    text = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs, 0.5).collect()}
+    # the copy of page 1 is left with the same text as page 1
+    assert text == {0: pages[0][1], 1: body[1], 2: body[2], 3: body[1]}
