@@ -1,11 +1,13 @@
 """Removing lines that recur across documents, also when parts of them vary.
 
-Lines are parsed like log messages, down a tree of fixed depth: first the number
-of words, then the leading words, numbers reduced to a placeholder. At a leaf the
-rest of the line is cut into sections, and a template leaves one section open:
-lines that agree everywhere else have the same template. A template found in
-more than one document is boilerplate. Its first line stays in the corpus, all
-others are dropped. Only hashes of templates are shuffled, not the lines.
+Lines are parsed like log messages: first by their number of words, then by
+their leading words, numbers reduced to a placeholder. Among the different lines
+of such a group, words are counted at each position. A template keeps the words
+of a line that are frequent at their positions and leaves the others open, up to
+a bound; a line has one template for each frequency that its words have. So lines
+that differ in names, dates or titles have a template in common, wherever these
+stand. A template found in several documents is boilerplate. Its first line stays
+in the corpus, all others are dropped. Only hashes are shuffled, not the lines.
 """
 
 from __future__ import annotations
@@ -13,24 +15,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.session import stage
+
 _SPACES = r"[\x20\x09-\x0D]+"
 #: Shorter lines recur by chance and always stay.
 MIN_WORDS = 5
 LEADING_WORDS = 2
-SECTIONS = 3
-#: Lines of fewer words must agree in all sections.
-MIN_OPEN_WORDS = 10
-
-
-def _templates(words: Column) -> Column:
-    """Hashes of the templates of a line given as an array of words."""
-    n = F.size(words)
-    rest = n - LEADING_WORDS
-    cut = [F.floor(rest * k / SECTIONS).cast("int") + LEADING_WORDS for k in range(SECTIONS + 1)]
-    parts = [F.xxhash64(F.slice(words, a + 1, b - a)) for a, b in zip(cut, cut[1:])]
-    path = [n, F.slice(words, 1, LEADING_WORDS)]
-    some = [F.xxhash64(*path, F.lit(k), *[p for i, p in enumerate(parts) if i != k]) for k in range(SECTIONS)]
-    return F.when(n < MIN_OPEN_WORDS, F.array(F.xxhash64(*path, *parts))).otherwise(F.array(*some))
+#: Words that a template may leave open: a share of the line, and a number.
+OPEN_SHARE, OPEN_WORDS = 1 / 3, 20
+#: Documents that make a template boilerplate, and one that keeps fewer than MIN_WORDS words.
+DOCS, SHORT_DOCS = 2, 10
+
+
+def _enough(docs: Column, words: Column) -> Column:
+    """Whether a template with so many fixed words is in enough documents."""
+    return docs >= F.when(words >= MIN_WORDS, DOCS).otherwise(SHORT_DOCS)
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with its place, length, words, and hashes of its group and of all words."""
+    line = F.regexp_replace(F.trim(F.regexp_replace("_text", _SPACES, " ")), "[0-9]+", "0")
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("_size"),
+                        F.posexplode(F.split("text", "\n")).alias("_at", "_text"))
+            .select("doc_id", "text_hash", "_at", "_size", F.length("_text").alias("_chars"), F.split(line, " ").alias("_words"))
+            .where(F.size("_words") >= MIN_WORDS)
+            .select("*", F.xxhash64("_words").alias("_line"),
+                    F.xxhash64(F.size("_words"), F.slice("_words", 1, LEADING_WORDS)).alias("_group")))
+
+
+def _open_templates(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """Templates with open words: _line, _template and the number of words `_fixed`."""
+    groups = places.groupBy("_group").agg(
+        F.count("*").alias("_n"), F.min("_first").alias("_a"), F.max("_first").alias("_b"), F.max("_docs").alias("_docs"))
+    mixed = groups.where((F.col("_n") > 1) & ((F.col("_docs") > 1) | ~F.struct("_a.doc_id", "_a.text_hash").eqNullSafe(
+        F.struct("_b.doc_id", "_b.text_hash")))).select("_group")
+    rest = F.transform(F.slice("_words", LEADING_WORDS + 1, F.size("_words")), lambda w: F.hash(w))
+    different = stage(lines.select("_group", "_line", rest.alias("_rest")).join(mixed, "_group", "left_semi")
+                      .groupBy("_line").agg(F.first("_group").alias("_group"), F.first("_rest").alias("_rest")), "words")
+    words = different.select("_line", "_group", F.size("_rest").alias("_n"), F.posexplode("_rest").alias("_at", "_word")).select(
+        "_line", "_n", F.xxhash64("_group", "_at", "_word").alias("_word"))
+    often = words.groupBy("_word").agg(F.count("*").alias("_often")).where("_often > 1")
+    most_open = F.least(F.floor((F.col("_n") + LEADING_WORDS) * OPEN_SHARE), F.lit(OPEN_WORDS))
+    found = (words.join(often, "_word").groupBy("_line", "_n").agg(F.sort_array(F.collect_list(F.struct("_often", "_word")), False).alias("_found"))
+             .where(F.size("_found") >= F.col("_n") - most_open))
+    # from the fewest words that may be fixed to all, each time with all words of the same frequency
+    least = F.greatest(F.col("_n") - most_open, F.lit(1)).cast("int")
+    levels = F.array_distinct(F.slice("_found._often", least, F.size("_found")))
+    fixed = F.transform(levels, lambda n: F.filter("_found", lambda x: x["_often"] >= n)["_word"])
+    return found.select("_line", F.explode(fixed).alias("_fixed")).select(
+        "_line", F.xxhash64(F.sort_array("_fixed")).alias("_template"), (F.size("_fixed") + LEADING_WORDS).alias("_fixed"))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -41,20 +74,23 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     repeats itself), and the numbers of the `lines` (from 0). Documents are told
     apart by id and text, so a repeated row is not a second document.
     """
-    line = F.regexp_replace(F.trim(F.regexp_replace("_line", _SPACES, " ")), "[0-9]+", "0")
-    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("_size"),
-                         F.posexplode(F.split("text", "\n")).alias("_at", "_line"))
-             .select("doc_id", "text_hash", "_at", "_size", F.length("_line").alias("_chars"), F.split(line, " ").alias("_words"))
-             .where(F.size("_words") >= MIN_WORDS)
-             .select("doc_id", "text_hash", "_at", "_size", "_chars", F.explode(_templates(F.col("_words"))).alias("_template")))
+    lines = _lines(docs)
     place = F.struct("doc_id", "text_hash", "_at", "_size")
-    places = lines.groupBy("_template").agg(
-        F.min(place).alias("_first"), F.max(F.struct("doc_id", "text_hash")).alias("_last"))
-    shared = places.where(~F.struct("_first.doc_id", "_first.text_hash").eqNullSafe(F.col("_last")))
-    found = (lines.join(shared.select("_template", "_first"), "_template")
-             .groupBy("doc_id", "text_hash", "_at", "_size", "_chars").agg(F.min("_first").alias("_first"))
-             .where(~place.eqNullSafe(F.col("_first"))))
-    return _by_source(found)
+    places = stage(lines.groupBy("_line", "doc_id", "text_hash").agg(
+                       F.min(place).alias("_first"), F.first("_group").alias("_group"), F.first(F.size("_words")).alias("_fixed"))
+                   .groupBy("_line").agg(F.min("_first").alias("_first"), F.first("_group").alias("_group"),
+                                         F.first("_fixed").alias("_fixed"), F.count("*").alias("_docs")), "lines")
+    same = places.where(_enough(F.col("_docs"), F.col("_fixed"))).select("_line", "_first")
+    members = stage(_open_templates(lines, places).join(places.select("_line", "_first", "_docs"), "_line"), "templates")
+    # different lines of one document count once
+    shared = members.groupBy("_template").agg(
+        F.min("_first").alias("_first"), F.first("_fixed").alias("_fixed"),
+        F.greatest(F.max("_docs"), F.count_distinct(F.struct("_first.doc_id", "_first.text_hash"))).alias("_docs"))
+    alike = members.select("_line", "_template").join(
+        shared.where(_enough(F.col("_docs"), F.col("_fixed"))).select("_template", "_first"), "_template").select("_line", "_first")
+    first = same.unionByName(alike).groupBy("_line").agg(F.min("_first").alias("_first"))
+    found = lines.select("doc_id", "text_hash", "_at", "_size", "_chars", "_line").join(first, "_line")
+    return _by_source(found.where(~place.eqNullSafe(F.col("_first"))))
 
 
 def _by_source(found: DataFrame) -> DataFrame:

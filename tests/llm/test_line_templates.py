@@ -37,3 +37,16 @@ def test_short_pages_are_no_copies(spark):
     text = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs, 0.5).collect()}
     # the copy of page 1 is left with the same text as page 1
     assert text == {0: pages[0][1], 1: body[1], 2: body[2], 3: body[1]}
+
+
+def test_words_may_vary_in_several_places(spark):
+    names, topics = "alice bob carol dave erin frank".split(), "sports news music".split()
+    posts = [f"Posted by {n} in {t} today" for n in names for t in topics]
+    notes = [f"This page about {t} was last changed by {n} and belongs to the archive of {t} since then" for n, t in zip(names, topics)]
+    own = PASSAGE.split()
+    half = " ".join([*own[:35], *(f"{w}x" for w in own[35:])])
+    texts = [*posts, *notes, PASSAGE, half]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id for r in line_templates.drop_recurring_lines(docs).collect() if r.text}
+    # one line of each kind, and a long line that shares only its first half
+    assert left == {0, len(posts), len(texts) - 2, len(texts) - 1}
