@@ -6,8 +6,9 @@ of such a group, words are counted at each position. A template keeps the words
 of a line that are frequent at their positions and leaves the others open, up to
 a bound; a line has one template for each frequency that its words have. So lines
 that differ in names, dates or titles have a template in common, wherever these
-stand. A template found in several documents is boilerplate. Its first line stays
-in the corpus, all others are dropped. Only hashes are shuffled, not the lines.
+stand. A template found in several documents is boilerplate; the shorter it is, the
+more documents it takes. Its first line stays in the corpus, all others are
+dropped. Only hashes are shuffled, not the lines.
 """
 
 from __future__ import annotations
@@ -18,34 +19,40 @@ from pyspark.sql import functions as F
 from telemetra.session import stage
 
 _SPACES = r"[\x20\x09-\x0D]+"
-#: Shorter lines recur by chance and always stay.
-MIN_WORDS = 5
+#: Characters of scripts that put no spaces between words; each counts as a word.
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
+#: Shorter lines also recur by chance.
+MIN_WORDS, MIN_CHARS = 5, 10
 LEADING_WORDS = 2
 #: Words that a template may leave open: a share of the line, and a number.
 OPEN_SHARE, OPEN_WORDS = 1 / 3, 20
-#: Documents that make a template boilerplate, and one that keeps fewer than MIN_WORDS words.
-DOCS, SHORT_DOCS = 2, 10
+#: Documents that make a template boilerplate: any, one of few words, and one of few characters.
+DOCS, SHORT_DOCS, TINY_DOCS = 2, 10, 100
 
 
-def _enough(docs: Column, words: Column) -> Column:
-    """Whether a template with so many fixed words is in enough documents."""
-    return docs >= F.when(words >= MIN_WORDS, DOCS).otherwise(SHORT_DOCS)
+def _enough() -> Column:
+    """Whether a template is in enough documents for its fixed words and their characters."""
+    return F.col("_docs") >= F.when(F.col("_letters") < MIN_CHARS, TINY_DOCS).when(F.col("_fixed") < MIN_WORDS, SHORT_DOCS).otherwise(DOCS)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with its place, length, words, and hashes of its group and of all words."""
-    line = F.regexp_replace(F.trim(F.regexp_replace("_text", _SPACES, " ")), "[0-9]+", "0")
+    """Every line with its place, length, words, and hashes of its group and of all words.
+
+    Short lines without a letter, such as rules and brackets, are left out.
+    """
+    spaced = F.regexp_replace("_text", _UNSPACED, " $1 ")
+    line = F.regexp_replace(F.trim(F.regexp_replace(spaced, _SPACES, " ")), "[0-9]+", "0")
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("_size"),
                         F.posexplode(F.split("text", "\n")).alias("_at", "_text"))
             .select("doc_id", "text_hash", "_at", "_size", F.length("_text").alias("_chars"), F.split(line, " ").alias("_words"))
-            .where(F.size("_words") >= MIN_WORDS)
+            .where((F.size("_words") >= MIN_WORDS) | F.array_join("_words", "").rlike(r"\p{L}"))
             .select("*", F.xxhash64("_words").alias("_line"),
                     F.xxhash64(F.size("_words"), F.slice("_words", 1, LEADING_WORDS)).alias("_group")))
 
 
 def _open_templates(lines: DataFrame, places: DataFrame) -> DataFrame:
     """Templates with open words: _line, _template and the number of words `_fixed`."""
-    groups = places.groupBy("_group").agg(
+    groups = places.where(F.col("_fixed") >= MIN_WORDS).groupBy("_group").agg(
         F.count("*").alias("_n"), F.min("_first").alias("_a"), F.max("_first").alias("_b"), F.max("_docs").alias("_docs"))
     mixed = groups.where((F.col("_n") > 1) & ((F.col("_docs") > 1) | ~F.struct("_a.doc_id", "_a.text_hash").eqNullSafe(
         F.struct("_b.doc_id", "_b.text_hash")))).select("_group")
@@ -77,17 +84,19 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     lines = _lines(docs)
     place = F.struct("doc_id", "text_hash", "_at", "_size")
     places = stage(lines.groupBy("_line", "doc_id", "text_hash").agg(
-                       F.min(place).alias("_first"), F.first("_group").alias("_group"), F.first(F.size("_words")).alias("_fixed"))
+                       F.min(place).alias("_first"), F.first("_group").alias("_group"), F.first(F.size("_words")).alias("_fixed"),
+                       F.first(F.length(F.array_join("_words", ""))).alias("_letters"))
                    .groupBy("_line").agg(F.min("_first").alias("_first"), F.first("_group").alias("_group"),
-                                         F.first("_fixed").alias("_fixed"), F.count("*").alias("_docs")), "lines")
-    same = places.where(_enough(F.col("_docs"), F.col("_fixed"))).select("_line", "_first")
-    members = stage(_open_templates(lines, places).join(places.select("_line", "_first", "_docs"), "_line"), "templates")
+                                         F.first("_fixed").alias("_fixed"), F.first("_letters").alias("_letters"), F.count("*").alias("_docs")), "lines")
+    same = places.where(_enough()).select("_line", "_first")
+    members = stage(_open_templates(lines, places).join(
+        places.select("_line", "_first", "_docs", (F.col("_letters") / F.col("_fixed")).alias("_per_word")), "_line"), "templates")
     # different lines of one document count once
     shared = members.groupBy("_template").agg(
-        F.min("_first").alias("_first"), F.first("_fixed").alias("_fixed"),
+        F.min("_first").alias("_first"), F.first("_fixed").alias("_fixed"), F.max(F.col("_per_word") * F.col("_fixed")).alias("_letters"),
         F.greatest(F.max("_docs"), F.count_distinct(F.struct("_first.doc_id", "_first.text_hash"))).alias("_docs"))
     alike = members.select("_line", "_template").join(
-        shared.where(_enough(F.col("_docs"), F.col("_fixed"))).select("_template", "_first"), "_template").select("_line", "_first")
+        shared.where(_enough()).select("_template", "_first"), "_template").select("_line", "_first")
     first = same.unionByName(alike).groupBy("_line").agg(F.min("_first").alias("_first"))
     found = lines.select("doc_id", "text_hash", "_at", "_size", "_chars", "_line").join(first, "_line")
     return _by_source(found.where(~place.eqNullSafe(F.col("_first"))))

@@ -50,3 +50,11 @@ def test_words_may_vary_in_several_places(spark):
     left = {r.doc_id for r in line_templates.drop_recurring_lines(docs).collect() if r.text}
     # one line of each kind, and a long line that shares only its first half
     assert left == {0, len(posts), len(texts) - 2, len(texts) - 1}
+
+
+def test_short_lines_and_scripts_without_spaces(spark):
+    passage = "本网站的所有内容均受版权保护未经许可不得转载"
+    texts = [f"All rights reserved.\nYes.\n----\n{PASSAGE.split()[i]}" for i in range(12)] + [passage, f"{passage}\n版权所有"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    text = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert text == {0: texts[0], **{i: f"Yes.\n----\n{PASSAGE.split()[i]}" for i in range(1, 12)}, 12: passage, 13: "版权所有"}
