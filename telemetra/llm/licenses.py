@@ -85,6 +85,67 @@ CC_TERMS = {
 }
 CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
 
+_GRANT = "as published by the free software foundation (either )?version"
+_LATER = "( of the license)?( or( at your option)? any later version)?"
+#: Rules for wordings that do not follow from a license's name: label, priority, keyword, pattern, confidence.
+WORDINGS = [
+    # license texts, by sentences that only they have
+    ("MIT", 2, "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files( the software)?", 0.95),
+    ("MIT", 1, "permission is hereby granted", "permission is hereby granted free of charge", 0.8),
+    ("BSL-1.0", 2, "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation", 0.95),
+    ("OFL-1.1", 2, "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of the font software", 0.95),
+    ("UPL-1.0", 2, "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software associated documentation and or data", 0.95),
+    ("ISC", 2, "permission to use copy modify", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice", 0.95),
+    ("0BSD", 1, "permission to use copy modify", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted", 0.85),
+    ("BSD", 1, "redistribution and use in source and binary forms", "redistribution and use in source and binary forms( with or without modification are permitted)?", 0.9),
+    ("BSD-3-Clause", 2, "redistribution and use in source and binary forms", "redistribution and use in source and binary forms( [^ ]+){20,110} (neither the names? of|the names? of( [^ ]+){1,12} may not)( [^ ]+){0,25} (endorse or promote|promote)( products)?", 0.95),
+    ("BSD-4-Clause", 3, "all advertising materials mentioning", "redistribution and use in source and binary forms( [^ ]+){20,110} all advertising materials mentioning features( [^ ]+){0,90} endorse or promote( products)?", 0.95),
+    ("BSD-2-Clause", 2, "redistribution and use in source and binary forms", "redistribution and use in source and binary forms( [^ ]+){20,70} in the documentation and or other materials provided with the distribution this software is provided", 0.95),
+    ("Zlib", 2, "as is without any express or implied", "this software is provided as is without any express or implied warranty in no event will the authors be held liable", 0.95),
+    ("Unlicense", 2, "unencumbered software", "this is free and unencumbered software released into the public domain", 0.95),
+    ("WTFPL", 2, "what the fuck", "do what the fuck you want to( public license)?", 0.95),
+    ("MPL-2.0", 3, "source code form is subject", "this source code form is subject to the terms of the mozilla public license v 2 0", 1.0),
+    ("Apache-2.0", 2, "apache org", "apache org licenses license 2 0( txt| html)?", 0.95),
+    ("public-domain", 1, "public domain", "(released|placed|dedicated|is) (in|into|to) the public domain", 0.8),
+    # headers that name the version after the publisher
+    *[(f"{tag}-{version}", 3, "free software foundation", f"gnu {name} {_GRANT} {words}{_LATER}", 1.0)
+      for tag, name, versions in (
+          ("GPL", "general public license", ("1.0", "2.0", "3.0")), ("AGPL", "affero general public license", ("3.0",)),
+          ("LGPL", "(lesser|library) general public license", ("2.0", "2.1", "3.0")), ("GFDL", "free documentation license", ("1.1", "1.2", "1.3")))
+      for version in versions for words in [version.replace(".0", "( 0)?").replace(".", " ")]],
+    *[(f"{tag}-{version}", 3, "free documentation license", f"gnu free documentation license version {version.replace('.', ' ')} or any later version published by the free software foundation", 1.0)
+      for tag, version in (("GFDL", "1.1"), ("GFDL", "1.2"), ("GFDL", "1.3"))],
+    # abbreviations, with and without a version
+    *[(f"{tag}-{version}", 2, tag.lower(), f"(gnu )?{tag.lower()}( license)?( version)? ?v? ?{words}( only| or later)?", 0.9)
+      for tag, versions in (("GPL", ("1.0", "2.0", "3.0")), ("LGPL", ("2.0", "2.1", "3.0")), ("AGPL", ("3.0",)), ("GFDL", ("1.1", "1.2", "1.3")),
+                            ("MPL", ("1.1", "2.0")), ("EPL", ("1.0", "2.0")), ("CDDL", ("1.0",)), ("EUPL", ("1.2",)), ("OFL", ("1.1",)))
+      for version in versions for words in [version.replace(".0", "( 0)?").replace(".", " ")]],
+    *[(tag, 1, tag.lower(), f"(gnu )?{tag.lower()}", 0.7) for tag in ("GPL", "LGPL", "AGPL", "GFDL")],
+    ("LGPL", 1, "general public license", "(gnu )?(lesser|library) general public license", 0.8),
+    ("AGPL", 1, "affero general public license", "(gnu )?affero general public license", 0.8),
+    ("BSD", 1, "bsd", "bsd( style)? licen[cs]ed?", 0.7),
+    *[("MIT", 1, words, f"{words}(e|ed)?", 0.8) for words in ("mit licenc", "mit style licens", "mit licens")],
+    *[("MIT", 1, words, words, 0.8) for words in ("licensed under mit", "released under mit", "license mit")],
+    ("Apache-2.0", 1, "apache", "apache ?v?2( 0)?( licen[cs]ed?)?", 0.8),
+    # addresses
+    *[(f"{tag}-{version}", 3, "gnu org", f"gnu org (licenses|copyleft)( old licenses)? {tag.lower()} {version.replace('.0', '( 0)?').replace('.', ' ')}( en)?( html| txt)?", 0.95)
+      for tag, version in (("GPL", "1.0"), ("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.0"), ("LGPL", "2.1"), ("LGPL", "3.0"),
+                           ("AGPL", "3.0"), ("GFDL", "1.1"), ("GFDL", "1.2"), ("GFDL", "1.3"))],
+    *[(tag, 2, "gnu org", f"gnu org (licenses|copyleft) {tag.lower()}( html| txt)?", 0.8) for tag in ("GPL", "LGPL", "AGPL")],
+    *[(f"CC-{terms.replace(' ', '-').upper()}-{version.replace(' ', '.')}", 3, "creativecommons org",
+       f"creativecommons org licenses {terms} {version}", 0.95)
+      for terms in CC_TERMS for version in CC_VERSIONS],
+    ("CC0-1.0", 3, "creativecommons org", "creativecommons org publicdomain zero 1 0", 0.95),
+    ("public-domain", 3, "creativecommons org", "creativecommons org publicdomain mark 1 0", 0.95),
+    ("MPL-2.0", 2, "mozilla org", "mozilla org mpl 2 0", 0.95),
+    ("MPL-1.1", 2, "mozilla org", "mozilla org mpl (mpl )?1 1( html)?", 0.95),
+    ("BSL-1.0", 2, "boost org", "boost org license 1 0( txt)?", 0.95),
+    ("EPL-1.0", 2, "eclipse org", "eclipse org legal epl v10( html)?", 0.95),
+    ("EPL-2.0", 2, "eclipse org", "eclipse org legal epl (2 0|v20)( html)?", 0.95),
+    ("WTFPL", 2, "wtfpl net", "wtfpl net", 0.95),
+    ("Unlicense", 2, "unlicense org", "unlicense org", 0.95),
+]
+
 
 class Rule(NamedTuple):
     """A pattern over lower-case words. Higher priority wins; confidence is from 0 to 1."""
@@ -97,7 +158,7 @@ class Rule(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """All rules in order: phrases, then for every license its name, a grant, its tag and its address."""
+    """All rules in order: phrases, for every license its name, a grant, its tag and its address, then other wordings."""
     rules = [Rule(label, 0, phrase, phrase, 0.7) for phrase, label in PHRASES.items()]
     named = [(spdx, keyword, names) for spdx, keyword, names in LICENSES]
     for terms, long_name in CC_TERMS.items():
@@ -114,7 +175,7 @@ def signature_rules() -> list[Rule]:
             Rule(spdx, 2, "spdx org", f"spdx org licenses {tag}", 0.95),
             Rule(spdx, 2, "opensource org", f"opensource org licenses? {tag}", 0.95),
         ]
-    return list(dict.fromkeys(rules))
+    return list(dict.fromkeys([*rules, *(Rule(*x) for x in WORDINGS)]))
 
 
 def words_only(text: str = "text") -> Column:
