@@ -3,7 +3,7 @@
 How pieces share sequences depends only on how many pieces there are of each
 length, so the packing is planned on that histogram, which has at most one row
 per length up to the capacity however large the corpus is. The plan first
-applies Martello and Toth's dominance reduction: a set of one to three pieces
+applies Martello and Toth's dominance reduction: a set of one or two pieces
 that provably does at least as well as any other set with the same largest
 piece is fixed for good, and what is left is a smaller instance. Best fit in
 decreasing order packs the rest. Pieces then take their places by their number
