@@ -133,11 +133,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, fact
     Both tables have vec_id and embedding. Returns query_id, rank from 1, vec_id and
     score in double precision. A query never finds its own id; ties go to smaller
     ids. Vectors that are null, zero or hold a null or non-finite component take no
-    part, and vectors only meet others of the same number of components.
+    part, and vectors only meet others of the same number of components. Rows that
+    repeat a vec_id count once in either table, with the smallest of their vectors.
     """
     clean = lambda df: df.where(F.col("vec_id").isNotNull() & usable()).select(
-        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"),
-        F.size("embedding").alias("width"))
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")).groupBy("id").agg(
+        F.min("vector").alias("vector")).withColumn("width", F.size("vector"))
     points, aims = clean(vectors), clean(queries)
     shards = max(1, -(-points.count() // SHARD_ROWS))
     blocks = max(1, -(-aims.count() // BLOCK_ROWS))

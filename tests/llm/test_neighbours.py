@@ -47,3 +47,11 @@ def test_few_vectors_and_none(spark):
     rows = neighbours.nearest_neighbours(table, table).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.vec_id) for r in rows] == [(0, 1), (0, 2), (1, 2), (1, 0), (2, 1), (2, 0)]
     assert neighbours.nearest_neighbours(table.where("false"), table).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(6)]
+    table = spark.createDataFrame([*rows, rows[0], rows[5]], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id in (0, 5)"), k=4).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [
+        *((0, i + 1, v) for i, v in enumerate((1, 2, 3, 4))), *((5, i + 1, v) for i, v in enumerate((4, 3, 2, 1)))]
