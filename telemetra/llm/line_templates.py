@@ -83,9 +83,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _lines(docs)
     place = F.struct("doc_id", "text_hash", "_at", "_size")
-    places = stage(lines.groupBy("_line", "doc_id", "text_hash").agg(
-                       F.min(place).alias("_first"), F.first("_group").alias("_group"), F.first(F.size("_words")).alias("_fixed"),
-                       F.first(F.length(F.array_join("_words", ""))).alias("_letters"))
+    hashed = stage(lines.select("doc_id", "text_hash", "_at", "_size", "_chars", "_line", "_group", F.size("_words").alias("_fixed"),
+                                F.length(F.array_join("_words", "")).alias("_letters")), "hashes")
+    places = stage(hashed.groupBy("_line", "doc_id", "text_hash").agg(
+                       F.min(place).alias("_first"), F.first("_group").alias("_group"), F.first("_fixed").alias("_fixed"),
+                       F.first("_letters").alias("_letters"))
                    .groupBy("_line").agg(F.min("_first").alias("_first"), F.first("_group").alias("_group"),
                                          F.first("_fixed").alias("_fixed"), F.first("_letters").alias("_letters"), F.count("*").alias("_docs")), "lines")
     same = places.where(_enough()).select("_line", "_first")
@@ -98,7 +100,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     alike = members.select("_line", "_template").join(
         shared.where(_enough()).select("_template", "_first"), "_template").select("_line", "_first")
     first = same.unionByName(alike).groupBy("_line").agg(F.min("_first").alias("_first"))
-    found = lines.select("doc_id", "text_hash", "_at", "_size", "_chars", "_line").join(first, "_line")
+    found = hashed.select("doc_id", "text_hash", "_at", "_size", "_chars", "_line").join(first, "_line")
     return _by_source(found.where(~place.eqNullSafe(F.col("_first"))))
 
 
