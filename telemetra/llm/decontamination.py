@@ -18,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from telemetra.llm.key_filter import key_filter
 from telemetra.llm.words import Words, split_words
 from telemetra.session import stage
 
 #: Words in a window and in a shingle; a shorter item is one window, a shorter window one shingle.
 WINDOW_WORDS, SHINGLE_WORDS = 10, 3
-#: The filter has two to the power of this many bits: 2 MB.
-FILTER_BITS = 24
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,17 +64,6 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
         cut, f"item_id {id_type}, window string, n int, shingles array<long>")
 
 
-def _filter(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that all hashes in column `key` pass, and few others."""
-    places = keys.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("bit"))
-    parts = places.groupBy(F.expr("bit div 32").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 32)))").alias("bits"))
-    bits = np.zeros(1 << FILTER_BITS - 5, dtype="<u4")
-    for at, found in parts.collect():  # at most as many rows as `bits` has
-        bits[at] = found
-    shared = keys.sparkSession.sparkContext.broadcast(np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool))
-    return lambda hashes: shared.value[hashes >> np.uint64(64 - FILTER_BITS)]
-
-
 def _found(words: Words, sizes: list[int], passes: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places and hashes of shingles in texts that pass a filter."""
     room = words.room()
@@ -134,12 +122,12 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, window_words: int = WI
     sizes = [r[0] for r in windows.select(F.least("n", F.lit(SHINGLE_WORDS))).distinct().collect()]
     single = windows.groupBy("window").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
     shingles = single.select("window", "n", F.posexplode("shingles").alias("offset", "key"))
-    counts = _shingle_counts(docs, sizes, _filter(shingles))
+    counts = _shingle_counts(docs, sizes, key_filter(shingles))
     ranked = shingles.join(counts, "key", "left").groupBy("window", "n").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "key", "offset")).alias("rarest"))
     prefixes = stage(ranked.where("rarest.count > 0").select("window", "n", "rarest.key", "rarest.offset"), "prefixes")
 
-    found = stage(_candidates(docs, sizes, _filter(prefixes), window_words), "candidates")
+    found = stage(_candidates(docs, sizes, key_filter(prefixes), window_words), "candidates")
     places = found.select("_row", "n_words", F.inline("places"))
     start = F.col("at") - F.col("offset")
     inside = (start >= 0) & (start + F.col("n") <= F.col("n_words"))

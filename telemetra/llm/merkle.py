@@ -22,7 +22,7 @@ from telemetra.session import stage
 
 #: Nodes that are hashed together, and nodes in a window.
 RUN, BLOCK = 8, 4096
-_PATH = "array<struct<before:string,after:string>>"
+_PATH = "array<struct<before:binary,after:binary>>"
 
 
 def row_digest(columns: Sequence[str]) -> Column:
@@ -35,6 +35,11 @@ def row_digest(columns: Sequence[str]) -> Column:
                              for c in columns]), 256)
 
 
+def _text(digests: Column) -> Column:
+    """Digests in a row as hex text. They are kept as bytes until they are hashed or returned."""
+    return F.lower(F.hex(digests))
+
+
 def proof_digest(path: str = "path") -> Column:
     """One digest of all siblings of a row, from its leaf to the root."""
     return F.sha2(F.array_join(F.transform(path, lambda x: F.concat(x["before"], x["after"])), ""), 256)
@@ -60,7 +65,7 @@ def _with_siblings(nodes: DataFrame) -> DataFrame:
     block = Window.partitionBy("_group", F.floor(F.col("_at") / BLOCK)).orderBy("_at")
     slot = F.col("_at") % RUN
     length = F.least(F.lit(RUN), F.col("_n") - F.col("_at") + slot)
-    near = lambda found, inside: F.when(inside, found).otherwise("")
+    near = lambda found, inside: F.when(inside, found).otherwise(F.lit(b""))
     return nodes.withColumns({
         "before": F.concat(*[near(F.lag("_node", k).over(block), slot >= k) for k in range(RUN - 1, 0, -1)]),
         "after": F.concat(*[near(F.lead("_node", k).over(block), slot + k < length) for k in range(1, RUN)])})
@@ -77,7 +82,7 @@ def _trees(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     while largest > 1:
         above = levels[-1].where(f"_n > 1 and _at % {RUN} = 0").select(
             "_group", F.floor(F.col("_at") / RUN).alias("_at"), F.ceil(F.col("_n") / RUN).alias("_n"),
-            F.sha2(F.concat("_node", "after"), 256).alias("_node"))
+            F.unhex(F.sha2(_text(F.concat("_node", "after")), 256)).alias("_node"))
         levels.append(stage(_with_siblings(above), "level"))
         largest = -(-largest // RUN)
     tops = reduce(DataFrame.unionByName, [x.where("_n = 1").select("_group", "_node") for x in levels])
@@ -105,12 +110,12 @@ def hash_tree(rows: DataFrame, group: str, order: Sequence[str], leaf: str = "le
     rows = rows.drop("subroot", "root", "path")
     # null sorts before any text
     keyed = rows.withColumns({"_group": F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")),
-                              "_node": F.col(leaf)})
+                              "_node": F.unhex(leaf)})
     leaves, subroots = _trees(_numbered(keyed, [*order, "_node"]))
     above, root = _trees(_numbered(subroots.select(F.lit("").alias("_group"), F.col("_group").alias("_name"), "_node"), ["_name"]))
     groups = above.select(F.col("_name").alias("_group"), F.col("path").alias("_up"), F.col("_top").alias("root"))
-    return leaves.join(groups, "_group").withColumn("path", F.concat("path", "_up")).select(
-        *rows.columns, F.col("_top").alias("subroot"), "root", "path")
+    path = F.transform(F.concat("path", "_up"), lambda x: F.struct(_text(x["before"]).alias("before"), _text(x["after"]).alias("after")))
+    return leaves.join(groups, "_group").select(*rows.columns, _text(F.col("_top")).alias("subroot"), _text(F.col("root")).alias("root"), path.alias("path"))
 
 
 #: The columns of a document that its digest covers.

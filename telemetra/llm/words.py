@@ -1,7 +1,4 @@
-"""Words of whole texts as numbers, for work on arrays instead of strings.
-
-Words are runs of digits, letters and characters beyond ASCII; A-Z count as a-z.
-"""
+"""Words of whole texts as numbers, for work on arrays instead of strings."""
 
 from __future__ import annotations
 
@@ -11,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Every byte of a text: digits, letters and parts of longer characters stay, all others become spaces.
-_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
+#: A table that leaves digits, letters and characters beyond ASCII, with A-Z as a-z; all others become spaces.
+PLAIN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
 
 class Words(NamedTuple):
@@ -27,10 +24,14 @@ class Words(NamedTuple):
         return np.repeat(self.starts[1:], np.diff(self.starts)) - np.arange(len(self.codes))
 
 
-def split_words(texts: pa.StringArray) -> Words:
-    """The words of a column of texts; null counts as empty."""
+def split_words(texts: pa.StringArray, table: bytes | None = PLAIN) -> Words:
+    """The words of a column of texts; null counts as empty.
+
+    `table` replaces every byte first; without one, words are what stands between
+    ASCII white space.
+    """
     _, offsets, data = texts.buffers()
-    plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(_BYTES))
+    plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(table))
     lists = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), offsets, plain, offset=texts.offset))
     found = lists.flatten().dictionary_encode()
     codes, distinct = found.indices.to_numpy(), found.dictionary.to_pylist()

@@ -1,11 +1,13 @@
 """Recurring lines, exact and with varying parts, in documents made up for the test."""
 
+import random
+import time
+
 from telemetra.llm import line_templates
 
 A = "Posted by alice on 12 May 2021 in the news section of this site"
-B = "Posted by bob on 3 May 2024 in the news section of this site"
 PASSAGE = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
-TEXTS = {1: f"own text one two three four\n{A}\nshort line\n{PASSAGE}", 2: f"{B}\nshort line\nsomething else entirely is here today",
+TEXTS = {1: f"own text one two three four\n{A}\nshort line\n{PASSAGE}", 2: f"{A}\nshort line\nsomething else entirely is here today",
          3: f"{PASSAGE}\n\n{PASSAGE}", 4: None, 5: "", 6: "the same words here again\nthe same words here again", 7: "a b c d e\x0bf"}
 
 
@@ -42,7 +44,7 @@ def test_short_pages_are_no_copies(spark):
 def test_words_may_vary_in_several_places(spark):
     names, topics = "alice bob carol dave erin frank".split(), "sports news music".split()
     posts = [f"Posted by {n} in {t} today" for n in names for t in topics]
-    notes = [f"This page about {t} was last changed by {n} and belongs to the archive of {t} since then" for n, t in zip(names, topics)]
+    notes = [f"This page about {t} was last changed by {n} and belongs to the archive of {t} since then" for n in names for t in topics]
     own = PASSAGE.split()
     half = " ".join([*own[:35], *(f"{w}x" for w in own[35:])])
     texts = [*posts, *notes, PASSAGE, half]
@@ -58,3 +60,48 @@ def test_short_lines_and_scripts_without_spaces(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     text = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
     assert text == {0: texts[0], **{i: f"Yes.\n----\n{PASSAGE.split()[i]}" for i in range(1, 12)}, 12: passage, 13: "版权所有"}
+
+
+def _left(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    return [r.text for r in sorted(line_templates.drop_recurring_lines(docs).collect())]
+
+
+def test_facts_in_similar_lines_stay(spark):
+    rows = [f"Train {n} to {to} leaves at {n % 24}:05 from platform {n % 9} every day" for n, to in enumerate("Arden Selby York Leeds Hull Ripon Goole Bath".split())]
+    towns = ["The town of Arden has 300 people and lies on the north bank of the river Ouse",
+             "The town of Selby has 900 people and lies on the south bank of the river Trent"]
+    texts = [rows[3].replace("Leeds", "Derby"), "\n".join(rows), *towns]
+    assert _left(spark, texts) == texts
+
+
+def test_a_document_that_is_first_with_a_template_keeps_all_its_lines(spark):
+    line = lambda name: f"This page was last changed by {name} and belongs to the archive"
+    names = "bob carol dave erin frank grace heidi ivan judy mallory niaj".split()
+    texts = ["\n".join(map(line, ["alice", "olivia", "peggy"])), *map(line, names)]
+    assert _left(spark, texts) == [texts[0], *[""] * len(names)]
+
+
+def test_equals_a_plain_search_for_shared_lines(spark):
+    dice = random.Random(2)
+    pool = [" ".join(dice.choice("abcdefghijklmnopqrstuvwxyz") * 3 for _ in range(dice.randint(1, 12))) for _ in range(60)]
+    texts = ["\n".join(dice.choices(pool, k=dice.randint(0, 6))) for _ in range(70)]
+    holders = {line: [i for i, t in enumerate(texts) if line in t.split("\n")] for line in pool}
+
+    def stays(i, line):
+        words, letters = len(line.split()), len(line.replace(" ", ""))
+        need = 100 if letters < 10 else 10 if words < 5 else 2
+        return not line or len(holders[line]) < need or holders[line][0] == i
+
+    want = ["\n".join(x for x in t.split("\n") if stays(i, x)) for i, t in enumerate(texts)]
+    assert _left(spark, texts) == want != texts
+
+
+def test_texts_of_many_lines(spark):
+    took = []
+    for count in (20_000, 80_000):
+        text = "\n".join(f"line {i} is in both of the texts" for i in range(count))
+        begin = time.monotonic()
+        assert _left(spark, [text, f"{text}\nown"]) == [text, "own"]
+        took.append(time.monotonic() - begin)
+    assert took[1] < 10 * took[0]
