@@ -62,22 +62,26 @@ class _Lines:
         size, distinct = np.diff(self.words.starts), self.words.distinct
         first = self.words.starts[:-1]
         letters = self._sums(np.array([len(w) for w in distinct], dtype=np.int64))
-        real = self._sums(np.array([any(map(str.isalpha, w)) for w in distinct], dtype=np.int64)) > 0
         self.hashes = np.array([xxh64_intdigest(w) for w in distinct], dtype=np.uint64)
-        masked = np.array([xxh64_intdigest(regex.sub("[0-9]+", "0", w)) for w in distinct], dtype=np.uint64)
+        leading = [first[size > i] + i for i in range(LEADING_WORDS)]
+        masked, number = self.hashes.copy(), regex.compile("[0-9]+")
+        for code in np.unique(self.words.codes[np.concatenate(leading)]).tolist():
+            if not distinct[code].isalpha():
+                masked[code] = xxh64_intdigest(number.sub("0", distinct[code]))
         place = np.arange(len(self.words.codes)) - np.repeat(first, size)
         with np.errstate(over="ignore"):
             mixed = (self.hashes[self.words.codes] if len(distinct) else self.hashes) * (2 * place.astype(np.uint64) + _FACTOR)
             mixed ^= mixed >> np.uint64(31)
             whole = np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * _FACTOR, dtype=np.uint64)])[self.words.starts])
             group = size.astype(np.uint64)
-            for i in range(LEADING_WORDS):
-                at = first[size > i] + i
+            for i, at in enumerate(leading):
                 group = group * _FACTOR
                 group[size > i] ^= masked[self.words.codes[at]]
                 group ^= group >> np.uint64(29)
         #: places of the lines in the batch, and for each its text, number in there, and facts
-        self.kept = np.flatnonzero((size >= MIN_WORDS) | real)
+        enough, short = size >= MIN_WORDS, np.flatnonzero(size < MIN_WORDS)
+        enough[short] = pc.match_substring_regex(lines.take(pa.array(short)), r"\pL").to_numpy(zero_copy_only=False)
+        self.kept = np.flatnonzero(enough)
         self.text = np.searchsorted(ends, self.kept, side="right") - 1
         self.at = self.kept - ends[self.text]
         self.chars = pc.utf8_length(lines).to_numpy()[self.kept]
