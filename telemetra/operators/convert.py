@@ -35,6 +35,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from telemetra.functions.exprs import METRIC_PREFIX
 from telemetra.operators.catalog import classify, key_names, match_lists, split_path
+from telemetra.session import keep
 
 KEY_SCHEMA = "array<struct<key:string,value:string>>"
 
@@ -198,7 +199,7 @@ def keyed_leaves(frames: DataFrame, names: DataFrame, limit: int = BROADCAST_MAX
 def propagate_keys(frames: DataFrame, lists: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Leaf rows of decoded frames, with `keys` from their enclosing list entries."""
     # the distinct paths are tiny; caching them keeps the catalog joins from re-reading the frames
-    return keyed_leaves(frames, key_names(entry_paths(frames).cache(), lists), limit)
+    return keyed_leaves(frames, key_names(keep(entry_paths(frames)), lists), limit)
 
 
 def annotations(leaves: DataFrame, lists: DataFrame, leaf_types: DataFrame) -> DataFrame:
@@ -209,7 +210,7 @@ def annotations(leaves: DataFrame, lists: DataFrame, leaf_types: DataFrame) -> D
     <list path>/statistics/<leaf>, then under the leaf's name alone.
     """
     module, rooted = split_path(F.col("encoding_path"))
-    trip = leaves.select(module.alias("yang_module"), rooted.alias("_path"), "name").distinct().cache()
+    trip = keep(leaves.select(module.alias("yang_module"), rooted.alias("_path"), "name").distinct())
     paths = trip.select(F.col("yang_module").alias("module"), F.col("_path").alias("path")).distinct()
     lp = match_lists(paths, lists).select(F.col("module").alias("yang_module"),
                                           F.col("path").alias("_path"), "list_path",
@@ -233,7 +234,7 @@ def annotate(leaves: DataFrame, lists: DataFrame, leaf_types: DataFrame,
     """
     module, rooted = split_path(F.col("encoding_path"))
     pts = leaves.withColumns({"yang_module": module, "_path": rooted})
-    ann = annotations(leaves if seen is None else seen, lists, leaf_types).cache()
+    ann = keep(annotations(leaves if seen is None else seen, lists, leaf_types))
     if _small(ann, limit):
         ann = F.broadcast(ann)
     pts = pts.join(ann, ["yang_module", "_path", "name"], "left")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.exprs import pairs_text
-from telemetra.session import fresh_folder
+from telemetra.session import fresh_folder, stage, temporary_tables
 from telemetra.sources.capture import (capture_points, metric_rows, parsed_lines, skipped_lines,
                                        sub_of, write_jsonl_by_sub, write_lines_by_sub)
 from telemetra.sources.tables import CAPTURE, read_table
@@ -23,6 +23,11 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CAPTURE)
 
 
+def _points(spark: SparkSession, folder: str, pts: DataFrame | None) -> DataFrame:
+    """Captured points: `pts` if a job has parsed them already."""
+    return capture_points(_lines(spark, folder)) if pts is None else pts
+
+
 def _order() -> F.Column:
     return F.struct("file_path", "line_no", "pos")
 
@@ -73,24 +78,24 @@ def entity_samples(pts: DataFrame, n: int = 5) -> DataFrame:
                          F.col("f.emap").alias("emap"))
 
 
-def capture_entity_samples(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+def capture_entity_samples(spark: SparkSession, folder: str, n: int = 5, pts: DataFrame | None = None) -> DataFrame:
     """For each metric, the first point of each of its first n distinct entities."""
-    return entity_samples(capture_points(_lines(spark, folder)), n).drop("emap")
+    return entity_samples(_points(spark, folder, pts), n).drop("emap")
 
 
 def capture_dimension_profile(spark: SparkSession, folder: str, n: int = 5,
-                              n_values: int = 5) -> DataFrame:
+                              n_values: int = 5, pts: DataFrame | None = None) -> DataFrame:
     """Each entity key per subscription with its first distinct values (from the samples)."""
-    s = entity_samples(capture_points(_lines(spark, folder)), n)
+    s = entity_samples(_points(spark, folder, pts), n)
     kv = s.select("sub", F.explode("emap").alias("dim", "v"))
     g = kv.groupBy("sub", "dim").agg(F.array_sort(F.collect_set("v")).alias("all"))
     return g.select("sub", "dim", F.slice("all", 1, n_values).alias("values"),
                     F.size("all").cast("long").alias("n_distinct"))
 
 
-def capture_attribute_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def capture_attribute_inventory(spark: SparkSession, folder: str, pts: DataFrame | None = None) -> DataFrame:
     """All attribute names per subscription, and the first point's non-empty schema attributes."""
-    pts = capture_points(_lines(spark, folder))
+    pts = _points(spark, folder, pts)
     yang = F.map_filter("attrs", lambda k, v: k.startswith("yang."))
     pts = pts.withColumn("yang", F.when(F.size(yang) > 0, pairs_text(yang, ",")))
     return pts.groupBy("sub").agg(
@@ -98,7 +103,7 @@ def capture_attribute_inventory(spark: SparkSession, folder: str) -> DataFrame:
         F.min_by("yang", F.when(F.col("yang").isNotNull(), _order())).alias("yang_attrs"))
 
 
-def capture_summary(spark: SparkSession, folder: str) -> DataFrame:
+def capture_summary(spark: SparkSession, folder: str, pts: DataFrame | None = None) -> DataFrame:
     """Per subscription: first resource attributes, bytes, records, messages, metrics, points."""
     lines = parsed_lines(_lines(spark, folder)).withColumn("sub", sub_of(F.col("file_path")))
     from telemetra.sources.capture import attrs_map
@@ -109,7 +114,7 @@ def capture_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if("is_object").alias("n_messages"),
         F.min_by(pairs_text(res, ","), F.when(F.col("is_object"), F.struct("file_path", "line_no")))
         .alias("resource"))
-    pts = capture_points(_lines(spark, folder)).groupBy("sub").agg(
+    pts = _points(spark, folder, pts).groupBy("sub").agg(
         F.count_distinct("metric_name").alias("n_metrics"), F.count("*").alias("n_points"))
     out = per_line.join(pts, "sub").filter(F.col("n_metrics") > 0)
     return out.select("sub", F.coalesce(F.nullif(F.regexp_extract("sub", r"^(\d+)", 1), F.lit("")),
@@ -124,9 +129,9 @@ def shown_value(v) -> F.Column:
             .when(whole, F.format_number(v, 0)).otherwise(F.format_number(v, 2)))
 
 
-def capture_metric_listing(spark: SparkSession, folder: str) -> DataFrame:
+def capture_metric_listing(spark: SparkSession, folder: str, pts: DataFrame | None = None) -> DataFrame:
     """Each point with its metric's point count, sorted labels and formatted value."""
-    pts = capture_points(_lines(spark, folder))
+    pts = _points(spark, folder, pts)
     counts = pts.groupBy("sub", "metric_name").agg(F.count("*").alias("n_metric_points"))
     labels = F.when(F.size("attrs") > 0, pairs_text(F.col("attrs"), ", ")).otherwise(F.lit("(global)"))
     return pts.join(counts, ["sub", "metric_name"]).select(
@@ -134,14 +139,14 @@ def capture_metric_listing(spark: SparkSession, folder: str) -> DataFrame:
         labels.alias("labels"), shown_value(F.col("value")).alias("shown"))
 
 
-def capture_flat_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def capture_flat_export(spark: SparkSession, folder: str, out: str | None = None, pts: DataFrame | None = None) -> DataFrame:
     """One flat record per captured point; written as JSON lines per subscription to `out` or a new shared folder."""
-    pts = capture_points(_lines(spark, folder))
+    pts = _points(spark, folder, pts)
     time_text = F.when(F.col("zero_time") | F.col("ts").isNull(), F.lit("")).otherwise(
         F.date_format("ts", "yyyy-MM-dd HH:mm:ss 'UTC'"))
-    flat = pts.select("file_path", "line_no", "pos", F.col("metric_name").alias("metric"), "value",
+    flat = stage(pts.select("file_path", "line_no", "pos", F.col("metric_name").alias("metric"), "value",
                       time_text.alias("time_text"), F.col("attrs").alias("attributes"),
-                      F.col("resource")["net.node_id"].alias("node"), "sub")
+                      F.col("resource")["net.node_id"].alias("node"), "sub"), "flat")
     write_jsonl_by_sub(flat.select("sub", "metric", "value", F.col("time_text").alias("timestamp"),
                                    "attributes", "node"), out or fresh_folder(spark, "flat-export"))
     return flat.drop("sub")
@@ -152,21 +157,21 @@ def capture_profile(spark: SparkSession, folder: str, out: str | None = None) ->
 
     Returns the per-subscription summary as it was written.
     """
-    summary = capture_summary(spark, folder)
-    out = out or fresh_folder(spark, "capture-profile")
-    profiles = {
-        "metric_catalog": capture_metric_catalog(spark, folder),
-        "entity_samples": capture_entity_samples(spark, folder),
-        "dimension_profile": capture_dimension_profile(spark, folder),
-        "attribute_inventory": capture_attribute_inventory(spark, folder),
-        "summary": summary,
-        "metric_listing": capture_metric_listing(spark, folder),
-        "skipped_lines": capture_skipped_lines(spark, folder),
-    }
-    base = out.rstrip("/")
-    for name, df in profiles.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-    capture_flat_export(spark, folder, out=f"{base}/flat")
+    base = (out or fresh_folder(spark, "capture-profile")).rstrip("/")
+    with temporary_tables():
+        pts = stage(capture_points(_lines(spark, folder)), "captured")
+        profiles = {
+            "metric_catalog": capture_metric_catalog(spark, folder),
+            "entity_samples": capture_entity_samples(spark, folder, pts=pts),
+            "dimension_profile": capture_dimension_profile(spark, folder, pts=pts),
+            "attribute_inventory": capture_attribute_inventory(spark, folder, pts),
+            "summary": capture_summary(spark, folder, pts),
+            "metric_listing": capture_metric_listing(spark, folder, pts),
+            "skipped_lines": capture_skipped_lines(spark, folder),
+        }
+        for name, df in profiles.items():
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
+        capture_flat_export(spark, folder, f"{base}/flat", pts)
     return spark.read.parquet(f"{base}/summary")
 
 
@@ -216,6 +221,6 @@ def capture_lines_from_points(pts: DataFrame) -> DataFrame:
 def write_capture_jsonl(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stored points as exporter JSON lines, one per message; text files per subscription in `out` or a new shared folder."""
     from telemetra.sources.tables import points
-    lines = capture_lines_from_points(points(spark, folder))
+    lines = stage(capture_lines_from_points(points(spark, folder)), "lines")
     write_lines_by_sub(lines, out or fresh_folder(spark, "capture"))
     return lines

@@ -8,7 +8,10 @@ session comes from the platform and already names `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +30,8 @@ SESSION_DEFAULTS = {
 
 # Folders written by `stage` in this process, by the id of the frame that reads them.
 _STAGED: dict[int, str] = {}
+# What the innermost `temporary_tables` block of each thread has to undo.
+_BLOCKS = threading.local()
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
@@ -78,9 +83,33 @@ def stage(df: DataFrame, name: str = "staged") -> DataFrame:
     df.write.parquet(path)
     staged = spark.read.schema(df.schema).parquet(path)
     _STAGED[id(staged)] = path
+    _undo_later(lambda: drop_staged(staged))
     return staged
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """`df`, held by the executors after its first use; for small tables that a job reads several times."""
+    df = df.cache()
+    _undo_later(df.unpersist)
+    return df
+
+
+def _undo_later(undo: Callable[[], object]) -> None:
+    if blocks := getattr(_BLOCKS, "open", None):
+        blocks[-1].append(undo)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete and release what `stage` and `keep` store inside the block, once it ends."""
+    _BLOCKS.open = [*getattr(_BLOCKS, "open", []), []]
+    try:
+        yield
+    finally:
+        for undo in _BLOCKS.open.pop():
+            undo()
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new folder name beside the session's checkpoints, shared by all executors."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
