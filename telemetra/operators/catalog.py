@@ -109,15 +109,19 @@ def match_lists(paths: DataFrame, lists: DataFrame) -> DataFrame:
     """Longest list prefix of each (module, path): list_path and keys.
 
     `paths` has module and path ('/'-rooted). A prefix matches a catalog list
-    of the same module when it equals, or ends with, the list path. Without
-    a match the list path is the whole path and there are no keys.
+    of the same module when it equals, or ends with, the list path. Of several
+    lists that end at the same depth the longest counts, and of several entries for
+    that list the one whose keys come last in order. Without a match the list path
+    is the whole path and there are no keys.
     """
-    pre = _prefixes(paths.select("module", "path").distinct(), "path")
-    cand = pre.join(lists.select("module", F.col("list_path").alias("lp"), "keys"), "module")
-    cand = cand.filter((F.col("prefix") == F.col("lp")) | F.col("prefix").endswith(F.col("lp")))
-    best = cand.groupBy("module", "path").agg(
-        F.max_by(F.struct(F.col("lp").alias("list_path"), F.col("keys")), F.col("pdepth")).alias("m"))
-    out = paths.select("module", "path").distinct().join(best, ["module", "path"], "left")
+    paths = paths.select("module", "path").distinct()
+    # every run of whole segments, so that paths and lists meet by equality
+    runs = _prefixes(paths, "path").select(
+        "module", "path", "pdepth", F.explode(F.sequence(F.lit(1), "pdepth")).alias("_from"), "_segs").withColumn(
+        "list_path", F.concat(F.lit("/"), F.array_join(F.slice("_segs", F.col("_from"), F.col("pdepth") - F.col("_from") + 1), "/")))
+    best = runs.join(lists.select("module", "list_path", "keys"), ["module", "list_path"]).groupBy("module", "path").agg(
+        F.max_by(F.struct("list_path", "keys"), F.struct("pdepth", -F.col("_from"), "keys")).alias("m"))
+    out = paths.join(best, ["module", "path"], "left")
     return out.select("module", "path", F.coalesce(F.col("m.list_path"), F.col("path")).alias("list_path"),
                       F.coalesce(F.col("m.keys"), F.array().cast("array<string>")).alias("keys"))
 
@@ -153,9 +157,8 @@ def ancestor_keys(paths: DataFrame, lists: DataFrame) -> DataFrame:
     nxt = F.try_element_at(F.col("_segs"), F.col("_d0") + 2)
     pre = pre.withColumn("_next", nxt)
     model = (pre.filter(F.col("_known"))
-             .join(lists.select("module", F.col("list_path").alias("lp"), "keys"), "module")
-             .filter(F.col("prefix") == F.col("lp"))
-             .select("module", "path", "pdepth", F.col("lp").alias("list_path"), "keys"))
+             .join(lists.select("module", F.col("list_path").alias("prefix"), "keys"), ["module", "prefix"])
+             .select("module", "path", "pdepth", F.col("prefix").alias("list_path"), "keys"))
     inferred = (pre.filter(F.col("_known").isNull() & F.col("module").isNotNull()
                            & _is_list(F.col("_seg"), F.col("_next")))
                 .select("module", "path", "pdepth", F.col("prefix").alias("list_path"),

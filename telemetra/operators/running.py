@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetra.session import stage
+
 
 def running_sums(df: DataFrame, values: Mapping[str, Column], order: Sequence[str | Column],
                  chunk: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -34,3 +36,13 @@ def running_sums(df: DataFrame, values: Mapping[str, Column], order: Sequence[st
     out = df.join(offsets, [*by, "_chunk"])
     out = out.withColumns({k: F.col(f"_l_{k}") + F.col(f"_o_{k}") for k in values})
     return out.drop("_chunk", *[f"_{p}_{k}" for p in "vlo" for k in values])
+
+
+def in_ranges(df: DataFrame, order: Sequence[str], chunk: str = "range") -> DataFrame:
+    """Add a `chunk` column for `running_sums` in `order`, with about as many rows in each.
+
+    Unlike a chunk taken from the data, such as an hour, none grows with a busy time
+    or with many equal rows. The rows are stored, so that they keep their chunks.
+    """
+    return stage(df.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(*order, "_copy")
+                 .withColumn(chunk, F.spark_partition_id()).drop("_copy"), "ranges")

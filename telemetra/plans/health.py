@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators.running import running_sums
+from telemetra.operators.running import in_ranges, running_sums
 from telemetra.sources.tables import receiver_log
 
 # Upper bounds (ms) of the processing-time histogram; a last bucket holds the rest.
@@ -71,11 +71,11 @@ def active_connections(spark: SparkSession, folder: str) -> DataFrame:
     """
     log = receiver_log(spark, folder).filter(F.col("event").isin("open", "close"))
     log = log.withColumns({"d": F.when(F.col("event") == "open", 1).otherwise(-1).cast("long"),
-                           "evr": F.when(F.col("event") == "close", 0).otherwise(1),
-                           "hour": F.date_trunc("hour", "ts")})
-    total = running_sums(log, {"seq": F.lit(1).cast("long"), "active_total": F.col("d")},
-                         ["ts", "peer", "evr"], F.col("hour"))
-    per_peer = running_sums(total, {"active_peer": F.col("d")}, ["seq"], F.col("hour"), by=["peer"])
+                           "evr": F.when(F.col("event") == "close", 0).otherwise(1)})
+    order = ["ts", "peer", "evr"]
+    total = running_sums(in_ranges(log, order), {"seq": F.lit(1).cast("long"), "active_total": F.col("d")},
+                         order, F.col("range"))
+    per_peer = running_sums(total, {"active_peer": F.col("d")}, ["seq"], F.col("range"), by=["peer"])
     return per_peer.select("seq", "ts", "peer", "event", "active_peer", "active_total")
 
 
