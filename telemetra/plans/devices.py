@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.exprs import CONTENT, key_value, keys_text, latest_of, point_order, time_bucket
 from telemetra.operators.components import connected_components
-from telemetra.operators.points import distinct_points, latest_values, restrict, stitch
+from telemetra.operators.points import bucket_means, distinct_points, latest_values, restrict, stitch
 from telemetra.session import fresh_folder
 from telemetra.sources.tables import DEVICES, POINTS, alert_rules, read_table, registry
 
@@ -96,6 +96,26 @@ def punt_drop_rate(spark: SparkSession, folder: str, node=None, start=None, end=
         "node_id", "received", "dropped", share.alias("drop_pct"))
 
 
+def punt_trend(spark: SparkSession, folder: str, node=None, start=None, end=None, span_s: int = 300) -> DataFrame:
+    """Packets sent to the CPUs and dropped there per bucket; every switch weighs the same."""
+    metrics, names = [CONTENT + "rx-recv-cur", CONTENT + "rx-dropped-cur"], ["received", "dropped"]
+    by_switch = bucket_means(_rows(spark, folder, metrics, node, start, end), metrics, ["node_id"], span_s, names)
+    return by_switch.groupBy("bucket").agg(*[F.avg(n).alias(n) for n in names]).where("received is not null or dropped is not null")
+
+
+def bgp_vrfs(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
+    """VRFs in which each switch runs BGP, and the address families that it carries in any of them."""
+    rows = _rows(spark, folder, [CONTENT + "bgp-route-vrfs.bgp-route-vrf.bgp-route-afs.bgp-route-af.afi-safi_info"], node, start, end)
+    texts = lambda c: F.when(F.count(c) > 0, F.array_sort(F.collect_set(c)))
+    return rows.groupBy("node_id").agg(texts(key_value("vrf")).alias("vrfs"), texts(F.col("info_value")).alias("address_families"))
+
+
+def macsec_interfaces(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
+    """Names of the interfaces on which each switch reports MACsec."""
+    rows = restrict(read_table(spark, folder, DEVICES).where("yang_module = 'Netos-macsec-oper'"), node=node, start=start, end=end)
+    return rows.select("node_id", key_value("if-name").alias("interface")).where("interface <> ''").distinct()
+
+
 def switchport_table(spark: SparkSession, folder: str, node=None, start=None, end=None) -> DataFrame:
     """Latest access and native VLAN of every switch port."""
     vlans = [CONTENT + "port-details.access-mode-id", CONTENT + "port-details.trunk-nat-mode-id"]
@@ -333,3 +353,26 @@ FROM p) SELECT node_id, subscription_id, min(ts) AS first_ts, max(ts) AS last_ts
 FROM g
 GROUP BY node_id, subscription_id
 """
+
+PUNT_TREND_SQL = """
+WITH p AS (SELECT DISTINCT ON (frame_id, ordinal) * FROM device_points
+           WHERE metric_name IN ('net.content.rx-recv-cur', 'net.content.rx-dropped-cur') AND NOT isnan(value)),
+s AS (SELECT make_timestamp((epoch_us(ts) // 300000000) * 300000000) AS bucket, node_id,
+             avg(value) FILTER (WHERE metric_name = 'net.content.rx-recv-cur') AS received,
+             avg(value) FILTER (WHERE metric_name = 'net.content.rx-dropped-cur') AS dropped
+      FROM p GROUP BY 1, 2)
+SELECT bucket, avg(received) AS received, avg(dropped) AS dropped FROM s GROUP BY bucket
+"""
+
+BGP_VRFS_SQL = """
+WITH p AS (SELECT node_id, info_value, (list_filter(keys, lambda k: k.key = 'vrf'))[1].value AS vrf FROM device_points
+           WHERE metric_name = 'net.content.bgp-route-vrfs.bgp-route-vrf.bgp-route-afs.bgp-route-af.afi-safi_info')
+SELECT node_id, list_sort(list(DISTINCT vrf) FILTER (WHERE vrf IS NOT NULL)) AS vrfs,
+       list_sort(list(DISTINCT info_value) FILTER (WHERE info_value IS NOT NULL)) AS address_families
+FROM p GROUP BY node_id
+"""
+
+MACSEC_INTERFACES_SQL = """
+SELECT DISTINCT node_id, (list_filter(keys, lambda k: k.key = 'if-name'))[1].value AS interface
+FROM device_points WHERE yang_module = 'Netos-macsec-oper' AND (list_filter(keys, lambda k: k.key = 'if-name'))[1].value <> ''
+"""

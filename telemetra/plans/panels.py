@@ -209,18 +209,21 @@ def _by_name(pts: DataFrame) -> DataFrame:
     return pts.withColumn("name", key_value("name"))
 
 
-def intf_throughput(spark: SparkSession, folder: str, node=None, row_cap: int = 200,
+def intf_throughput(spark: SparkSession, folder: str, node=None, row_cap: int | None = 200,
                     n_series: int = 10, start=None, end=None) -> DataFrame:
     """Mean raw octet counters per interface name and bucket, as the overview charts them.
 
     The chart keeps the first `row_cap` rows by the name's total input, then
     the `n_series` busiest names of those rows. Both cuts are bounded sorts
-    (`TakeOrderedAndProject`), never a global sort of the whole table.
+    (`TakeOrderedAndProject`), never a global sort of the whole table. Without a
+    `row_cap` every bucket of the busiest names is kept.
     """
     pts = _drop_names(_by_name(_pts(spark, folder, metrics=[IN_OCTETS, OUT_OCTETS], node=node, start=start, end=end)),
                       "name", SKIP_INTF)
     means = bucket_means(pts, [IN_OCTETS, OUT_OCTETS], ["name"], FIVE_MIN,
                          names=["in_octets", "out_octets"])
+    if row_cap is None:
+        return keep_top(means, "name", "in_octets", n_series).select("bucket", "name", "in_octets", "out_octets")
     totals = means.groupBy("name").agg(F.sum("in_octets").alias("total_in"))
     ranked = means.join(totals, "name")
     cut = (ranked.orderBy(F.col("total_in").desc_nulls_last(), "name", "bucket")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from telemetra.operators.points import or_placeholder
-from telemetra.plans import dashboards, devices
+from telemetra.plans import dashboards, devices, panels
 
 ROWS_EXPECTED = ["tcam_table", "tcam_names", "dp_features", "conn_state", "switchport_table", "component_temp_trend",
                  "component_slots", "env_overview", "topology_links", "endpoint_locations", "link_utilization", "points_rollup"]
@@ -76,6 +76,21 @@ def test_alert_periods_load_and_rollup(spark, scratch):
     assert devices.points_rollup(spark, scratch, f"{scratch}/out").count() == 4
 
 
+def test_bgp_macsec_punts_and_uncapped_throughput(spark, scratch):
+    afi = "bgp-route-vrfs.bgp-route-vrf.bgp-route-afs.bgp-route-af.afi-safi_info"
+    _store(spark, scratch, "device_points", [
+        (0, "a", "rx-recv-cur", 10.0, None, {"q": "1"}), (1, "a", "rx-recv-cur", 30.0, None, {"q": "2"}), (2, "b", "rx-recv-cur", 100.0, None, {}),
+        (2, "b", "rx-dropped-cur", 4.0, None, {}), (6, "a", "rx-dropped-cur", float("nan"), None, {}), (11, "a", "rx-dropped-cur", 1.0, None, {}),
+        (0, "a", afi, None, "ipv4", {"vrf": "red"}), (1, "a", afi, None, "ipv6", {"vrf": "blue"}), (1, "b", afi, None, None, {})])
+    minute = lambda t: (t - T0).seconds // 60
+    assert sorted((minute(r.bucket), r.received, r.dropped) for r in devices.punt_trend(spark, scratch).collect()) == [(0, 60.0, 4.0), (10, None, 1.0)]
+    assert sorted(map(tuple, devices.bgp_vrfs(spark, scratch).collect())) == [("a", ["blue", "red"], ["ipv4", "ipv6"]), ("b", None, None)]
+    _store(spark, scratch, "metric_points", [(5 * m, "a", "statistics.in-octets", float(n), None, {"name": f"Gi{n}"}) for m in range(30) for n in range(1, 13)])
+    every = panels.intf_throughput(spark, scratch, row_cap=None).collect()
+    assert len(every) == 300 and {r.name for r in every} == {f"Gi{n}" for n in range(3, 13)}
+    assert panels.intf_throughput(spark, scratch).count() == 200
+
+
 def test_an_empty_result_can_show_a_placeholder(spark):
     rows = spark.createDataFrame([("a", 1)], "name string, n int")
     assert or_placeholder(rows, name="none").collect() == [("a", 1)]
