@@ -78,6 +78,10 @@ INFERRED_KEYS = [("interface", ["name"]), ("interfaces", ["name"]), ("interface-
                  ("session", ["id"]), ("entry", ["id"])]
 
 
+# Leaves that count as keys when the path of their message names no module.
+COMMON_KEYS = ["name", "id", "index", "interface-name", "neighbor-id", "router-id"]
+
+
 def seed_lists(spark: SparkSession) -> DataFrame:
     schema = "module string, list_path string, keys array<string>"
     return spark.createDataFrame(SEED_LISTS, schema).withColumn("origin", F.lit("builtin"))

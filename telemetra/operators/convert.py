@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from telemetra.functions.exprs import METRIC_PREFIX
-from telemetra.operators.catalog import classify, key_names, match_lists, split_path
+from telemetra.operators.catalog import COMMON_KEYS, classify, key_names, match_lists, split_path
 from telemetra.session import keep
 
 KEY_SCHEMA = "array<struct<key:string,value:string>>"
@@ -241,8 +241,9 @@ def annotate(leaves: DataFrame, lists: DataFrame, leaf_types: DataFrame,
     cls = classify(F.col("t.data_type"), F.col("t.units"), F.col("t.description"))
     is_text = F.col("kind") == "string"
     semantic = F.when(is_text, "info").otherwise(cls)
-    is_key = F.exists(F.coalesce("_list_keys", F.array().cast("array<string>")),
-                      lambda k: F.col("metric_name").contains(k))
+    of_list = F.exists(F.coalesce("_list_keys", F.array().cast("array<string>")),
+                       lambda k: F.col("metric_name").contains(k))
+    is_key = F.when(F.col("yang_module").isNull(), F.col("path").isin(COMMON_KEYS)).otherwise(of_list)
     return pts.withColumns({
         "kind": F.when(~is_text & (cls == "counter"), "sum").otherwise("gauge"),
         "unit": F.when(is_text, F.lit("1")).otherwise(F.coalesce(F.col("t.units"), F.lit("1"))),

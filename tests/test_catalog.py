@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from telemetra.operators.catalog import ancestor_keys, match_lists
+from telemetra.operators.catalog import ancestor_keys, match_lists, seed_leaves
+from telemetra.operators.convert import annotate
 from telemetra.operators.running import in_ranges
 from telemetra.plans.health import active_connections
 
@@ -30,6 +31,16 @@ def test_keys_of_all_lists_above(spark):
     assert got == {"/a/b/c/d/e": ("/a/b/c/d", ["outer", "long"]), "/a/x": (None, []), "/neighbors/neighbor/count": ("/neighbors/neighbor", ["address"])}
 
 
+def test_key_flags_with_and_without_a_module(spark):
+    common = ["name", "id", "index", "interface-name", "neighbor-id", "router-id"]
+    rows = [("a/b", n) for n in [*common, "keys.name", "names", "count"]] + [("m:a/b", "outer"), ("m:a/b", "name")]
+    leaves = spark.createDataFrame([(p, n.split(".")[-1], n, "net." + n, "string") for p, n in rows],
+                                   "encoding_path string, name string, path string, metric_name string, kind string")
+    lists = spark.createDataFrame(LISTS[:1], "module string, list_path string, keys array<string>")
+    got = annotate(leaves, lists, seed_leaves(spark)).where("is_key").select("encoding_path", "path").collect()
+    assert sorted(map(tuple, got)) == sorted([("a/b", n) for n in common] + [("m:a/b", "outer")])
+
+
 def test_a_busy_hour_is_spread_over_tasks(spark, scratch):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
