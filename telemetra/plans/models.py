@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.session import fresh_folder, stage
@@ -28,6 +28,8 @@ from telemetra.sources.tables import MODELS, read_table
 BUILTIN_TYPES = ["int8", "int16", "int32", "int64", "uint8", "uint16", "uint32", "uint64",
                  "decimal64", "string", "boolean", "enumeration", "bits", "binary", "leafref",
                  "identityref", "empty", "union", "instance-identifier"]
+#: Statements that group alternatives in the schema, and those that change nodes defined elsewhere.
+_CHOICES, _CHANGES = ["choice", "case"], ["refine", "deviate"]
 _LOG = logging.getLogger(__name__)
 
 
@@ -139,10 +141,13 @@ def expand_schema(st: DataFrame) -> DataFrame:
 
     tree_module is the module in whose tree a node stands, which differs from
     `module` for what an augment adds to another module. A grouping that uses
-    itself is expanded once, and its file is logged.
+    itself is expanded once, and its file is logged. Rows with the keyword `refine`
+    or `deviate` are changes to the node at their path; `nesting` counts the
+    groupings that a row came through.
     """
-    trees = st.where((F.col("stmt_id") == 0) | ((F.col("keyword") == "augment") & (F.col("depth") == 1)))
-    target = F.when(F.col("keyword") == "augment", F.col("argument"))
+    patches = F.col("keyword").isin("augment", "deviation")
+    trees = st.where((F.col("stmt_id") == 0) | (patches & (F.col("depth") == 1)))
+    target = F.when(patches, F.col("argument"))
     first_prefix = F.nullif(F.regexp_extract(F.coalesce(target, F.lit("")), "^/?([^/:]+):", 1), F.lit(""))
     level = (trees.withColumn("prefix", first_prefix).join(_homes(st), "file_path")
              .join(_prefixes(st), ["file_path", "prefix"], "left").select(
@@ -153,7 +158,7 @@ def expand_schema(st: DataFrame) -> DataFrame:
     uses = st.where("keyword = 'uses'").select("file_path", "stmt_id", F.col("argument").alias("name"))
     uses = resolve_names(st, uses, "grouping").where("to_id is not null").select(
         F.col("file_path").alias("def_file"), "stmt_id", "to_file", "to_id")
-    parts = (st.where(F.col("keyword").isin(*DATA_NODES, "uses")).join(
+    parts = (st.where(F.col("keyword").isin(*DATA_NODES, *_CHOICES, *_CHANGES, "uses")).join(
         uses.withColumnRenamed("def_file", "file_path"), ["file_path", "stmt_id"], "left").select(
         F.col("file_path").alias("def_file"), "tree_id", "tree_path", "stmt_id", "keyword", "argument", "to_file", "to_id"))
     parts = stage(parts, "model-parts")
@@ -162,7 +167,8 @@ def expand_schema(st: DataFrame) -> DataFrame:
         found = stage(level.join(parts, ["def_file", "tree_id"]).withColumn(
             "path", F.concat("_base", "tree_path")), "model-level")
         new = found.where("keyword <> 'uses'").select(
-            "file_path", "module", "tree_module", "path", "keyword", "argument", "def_file", "stmt_id")
+            "file_path", "module", "tree_module", "path", "keyword", "argument", "def_file", "stmt_id",
+            F.size("_within").alias("nesting"))
         nodes = new if nodes is None else nodes.unionByName(new)
         grouping = F.struct(F.col("to_file").alias("file"), F.col("to_id").alias("id"))
         used = found.where("to_id is not null").withColumn("_again", F.array_contains("_within", grouping))
@@ -171,12 +177,36 @@ def expand_schema(st: DataFrame) -> DataFrame:
         if state.files:
             _LOG.warning("groupings that use themselves in %s", ", ".join(sorted(state.files)))
         if not state.n:
-            return nodes
+            return _without_choices(nodes)
         level = used.where("not _again").select(
             "file_path", "module", "tree_module", F.col("path").alias("_base"), F.col("to_file").alias("def_file"),
             F.col("to_id").alias("tree_id"), F.array_append("_within", grouping).alias("_within"))
 
 
+def _prefixes_of(path: str) -> Column:
+    """The path of every step down to the node itself."""
+    steps = F.split(path, "/")
+    return F.transform(F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+
+
+def _without_choices(nodes: DataFrame) -> DataFrame:
+    """Nodes with the paths of their data, which have no steps for choices and cases.
+
+    Where a choice is defined its steps are in brackets; what augments, refines or
+    deviates a node inside names them like any other step. So a step is left out if
+    any path has it in brackets.
+    """
+    nodes = nodes.withColumn("_plain", F.translate("path", "()", ""))
+    hidden = F.translate(F.regexp_extract("path", r"^(.*/\([^/]*\))(/[^/]*)?$", 1), "()", "")
+    hidden = nodes.select("tree_module", hidden.alias("_step")).where("_step <> ''").distinct()
+    steps = nodes.select("tree_module", "_plain").distinct().select(
+        "*", F.posexplode(_prefixes_of("_plain")).alias("_at", "_step"))
+    shown = steps.join(hidden, ["tree_module", "_step"], "left_anti").groupBy("tree_module", "_plain").agg(
+        F.array_sort(F.collect_list(F.struct("_at", F.substring_index("_step", "/", -1).alias("name")))).alias("_shown"))
+    return (nodes.where(~F.col("keyword").isin(_CHOICES)).join(shown, ["tree_module", "_plain"])
+            .withColumn("path", F.concat(F.lit("/"), F.array_join("_shown.name", "/"))).drop("_plain", "_shown"))
+
+
 def _children(st: DataFrame, keyword: str, alias: str) -> DataFrame:
     """First `keyword` child argument of each statement."""
     return (st.filter(F.col("keyword") == keyword)
@@ -188,23 +218,28 @@ def schema_tree(st: DataFrame) -> DataFrame:
     """Data nodes of the expanded schema with list keys and config flag, from statement rows.
 
     A node under a `config false` node is no configuration either, also when an
-    augment or a grouping put it there.
+    augment or a grouping put it there. What a `refine` says about `config` counts
+    before the grouping, that of an outer `uses` before an inner one, and a deviation
+    before both. Nodes that a deviation calls not supported are left out with all
+    below them. Other changes by refinements and deviations are not applied.
     """
     own = _children(st, "config", "_config").withColumnRenamed("file_path", "def_file")
     keys = _children(st, "key", "key_arg").withColumnRenamed("file_path", "def_file")
     nodes = stage(expand_schema(st).join(own, ["def_file", "stmt_id"], "left")
                   .join(keys, ["def_file", "stmt_id"], "left"), "model-nodes")
-    steps = F.split("path", "/")
-    above = F.transform(F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
-    state = nodes.where("_config = 'false'").select("tree_module", F.col("path").alias("_above")).distinct()
-    in_state = (nodes.select("tree_module", "path").distinct().withColumn("_above", F.explode(above))
-                .join(state, ["tree_module", "_above"], "left_semi").select("tree_module", "path").distinct()
-                .withColumn("_in_state", F.lit(True)))
-    key_list = F.when(F.col("keyword") == "list",
+    kind = F.col("keyword")
+    says = F.struct(kind == "deviate", kind == "refine", -F.col("nesting"), F.col("_config") == "false")
+    marks = nodes.groupBy("tree_module", F.col("path").alias("_above")).agg(
+        F.coalesce(F.max_by("_config", F.when(F.col("_config").isNotNull(), says)) == "false", F.lit(False)).alias("_state"),
+        F.max((kind == "deviate") & (F.col("argument") == "not-supported")).alias("_gone")).where("_state or _gone")
+    marked = (nodes.select("tree_module", "path").distinct().withColumn("_above", F.explode(_prefixes_of("path")))
+              .join(marks, ["tree_module", "_above"]).groupBy("tree_module", "path")
+              .agg(F.max("_state").alias("_state"), F.max("_gone").alias("_gone")))
+    key_list = F.when(kind == "list",
                       F.filter(F.split(F.trim(F.coalesce("key_arg", F.lit(""))), r"\s+"), lambda s: s != ""))
-    return nodes.join(in_state, ["tree_module", "path"], "left").select(
+    return nodes.where(~kind.isin(_CHANGES)).join(marked, ["tree_module", "path"], "left").where("_gone is not true").select(
         "file_path", "module", "path", "keyword", F.col("argument").alias("name"), key_list.alias("keys"),
-        F.col("_in_state").isNull().alias("is_config"), "tree_module", "def_file", "stmt_id")
+        (~F.coalesce("_state", F.lit(False))).alias("is_config"), "tree_module", "def_file", "stmt_id")
 
 
 def expand_schema_tree(spark: SparkSession, folder: str) -> DataFrame:

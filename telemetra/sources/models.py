@@ -33,7 +33,8 @@ STATEMENT_SCHEMA = T.StructType([
 
 DATA_NODES = ["container", "list", "leaf", "leaf-list", "anydata", "anyxml"]
 _TREE_ROOTS = {"module", "submodule", "grouping"}
-_TRANSPARENT = {"choice", "case", "uses"}
+_PATCHES = {"augment", "deviation"}
+_HIDDEN = {"choice", "case"}
 
 _SPECIAL = set(";{}")
 _ESCAPES = {"n": "\n", "t": "\t", '"': '"', "\\": "\\"}
@@ -142,23 +143,27 @@ def statements(text: str) -> list[tuple[int, int | None, int, str, str | None]]:
 def tree_places(stmts: list[tuple[int, int | None, int, str, str | None]]) -> list[tuple[int | None, str | None]]:
     """For each statement: the tree it stands in, and its path there; (None, None) outside of any.
 
-    The module's body, every grouping and every top-level augment are trees of
-    their own, named by their statement id. Choices and cases add nothing to a
-    path; `uses` has the path of the node that it fills. An augment inside
-    `uses` adds to the same tree.
+    The module's body, every grouping, and every top-level augment and deviation are
+    trees of their own, named by their statement id. Choices and cases are steps in
+    brackets, since data has none for them but augments name them; a node right
+    inside a choice has a case of its own name. `uses` has the path of the node that
+    it fills, and what it augments or refines is in the same tree.
     """
     places: list[tuple[int | None, str | None]] = []
     for sid, parent, depth, keyword, argument in stmts:
         tree, path = (None, None) if parent is None else places[parent]
-        if keyword in _TREE_ROOTS or (keyword == "augment" and depth == 1):
+        if keyword in _TREE_ROOTS or (keyword in _PATCHES and depth == 1):
             places.append((sid, ""))
-        elif tree is None or keyword not in {"augment", *_TRANSPARENT, *DATA_NODES}:
+        elif tree is None or keyword not in {"augment", "refine", "deviate", "uses", *_HIDDEN, *DATA_NODES}:
             places.append((None, None))
-        elif keyword in _TRANSPARENT:
+        elif keyword in ("uses", "deviate"):
             places.append((tree, path))
+        elif keyword in _HIDDEN:
+            places.append((tree, f"{path}/({argument})"))
         else:
             steps = [step.split(":")[-1] for step in (argument or "").split("/") if step]
-            places.append((tree, "/".join([path, *steps])))
+            case = [f"({argument})"] if keyword in DATA_NODES and stmts[parent][3] == "choice" else []
+            places.append((tree, "/".join([path, *case, *steps])))
     return places
 
 

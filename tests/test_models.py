@@ -71,3 +71,33 @@ def test_types_pass_on_what_typedefs_of_other_modules_say(spark, folder):
         "/loop/once": ("boolean", None, None, None, "info"),
         "/top/extra/far": ("int8", None, None, None, "info"),
     }
+
+
+# Made up as well: changes to nodes that are defined elsewhere.
+PLANT = """module plant { prefix p;
+  grouping port { leaf speed { type uint32; } leaf mode { type string; } }
+  grouping card { container slot { uses port { refine speed { config false; } refine mode { config true; } } } }
+  container top {
+    choice way { case one { leaf left { type string; } } container right { leaf hand { type string; } } }
+    uses card { refine "slot/mode" { config false; } }
+    container old { leaf dust { type string; } }
+    container state { config false; leaf seen { type string; } } }
+}"""
+PATCH = """module patch { prefix x; import plant { prefix p; }
+  augment /p:top/p:way/p:one { choice more { leaf added { type string; } } }
+  augment /p:top/p:way/p:one/x:more/x:added { leaf never { type string; } }
+  augment /p:top/p:way/p:right/p:right { leaf foot { type string; } }
+  augment /p:top/p:way { case two { leaf third { type string; } } }
+  deviation /p:top/p:old { deviate not-supported; }
+  deviation /p:top/p:way/p:one/p:left { deviate replace { config false; } }
+}"""
+
+
+def test_choices_refinements_and_deviations(spark, tmp_path):
+    spark.createDataFrame([("m/plant.yang", PLANT), ("m/patch.yang", PATCH)], "file_path string, text string") \
+        .write.parquet(f"{tmp_path}/yang_sources.parquet")
+    got = {r.path: r.is_config for r in models.expand_schema_tree(spark, str(tmp_path)).collect()}
+    assert got == {
+        "/top": True, "/top/left": False, "/top/right": True, "/top/right/hand": True, "/top/right/foot": True,
+        "/top/added": True, "/top/never": True, "/top/third": True, "/top/slot": True, "/top/slot/speed": False,
+        "/top/slot/mode": False, "/top/state": False, "/top/state/seen": False}
