@@ -12,7 +12,7 @@ text, so quoted and unquoted forms both survive without precision loss.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,6 +152,23 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
                                       F.count_if(~F.col("blank") & ~F.col("is_object")).alias("n_malformed"))
 
 
+def capture_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """file_path, line_no (from 1) and line of all .jsonl files below a folder, to be read like the stored lines.
+
+    Large files are read in splits. Rows are numbered inside their split, and a small
+    table with the lines of each split tells how many come before it in the file.
+    """
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.jsonl").text(folder))
+    lines = text.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_split"),
+                        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    splits = lines.groupBy("file_path", "_split").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return lines.join(splits, ["file_path", "_split"]).select(
+        "file_path", (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line")
+
+
 def write_jsonl_by_sub(df: DataFrame, path: str, sub_col: str = "sub") -> None:
     """Write rows as JSON lines, one folder per subscription value."""
     df.write.mode("overwrite").partitionBy(sub_col).json(path)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from telemetra.plans.capture import capture_lines_from_points, read_capture_points
-from telemetra.sources.capture import capture_points, skipped_lines
+from telemetra.sources.capture import capture_file_lines, capture_points, skipped_lines
 
 
 def _attr(v: dict):
@@ -75,3 +75,22 @@ def test_a_line_with_text_after_its_object_is_skipped(spark):
                                  "file_path string, line_no long, line string")
     assert sorted(r.line_no for r in capture_points(rows).collect()) == [0, 1]
     assert tuple(skipped_lines(rows).first())[1:] == (2, 6)
+
+
+def test_files_read_in_splits_keep_their_line_numbers(spark, small, tmp_path):
+    lines = spark.read.parquet(f"{small}/capture_lines.parquet").orderBy("file_path", "line_no").collect()
+    files = {}
+    for r in lines:
+        files.setdefault(r.file_path, []).append(r.line or "")
+    for name, texts in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("".join(x + "\n" for x in texts))
+    (tmp_path / "notes.txt").write_text("no capture")
+    assert max((tmp_path / name).stat().st_size for name in files) > 6_000
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = [(r.file_path.split(f"{tmp_path}/")[1], r.line_no, r.line) for r in capture_file_lines(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert sorted(got) == sorted((name, i, x) for name, texts in files.items() for i, x in enumerate(texts, 1))

@@ -12,11 +12,11 @@ import inspect
 import pytest
 
 from oracle import assert_same, duck, rows_of
-from telemetra.plans import alerts, dashboards, devices, health, ingest, panels
+from telemetra.plans import alerts, dashboards, devices, health, ingest, operations, panels
 
 STATEMENTS = [
     (mod, name[:-4].lower(), name)
-    for mod in (panels, alerts, health, ingest, dashboards, devices)
+    for mod in (panels, alerts, health, ingest, dashboards, devices, operations)
     for name in sorted(vars(mod))
     if name.endswith("_SQL") and not name.startswith("_")
 ]
