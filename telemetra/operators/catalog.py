@@ -32,6 +32,30 @@ SEED_LISTS = [
     ("Netos-acl-oper", "/access-lists/access-list", ["access-control-list-name"]),
     ("Netos-acl-oper", "/access-lists/access-list/access-list-entries/access-list-entry", ["rule-name"]),
     ("Netos-poe-oper", "/poe-oper-data/poe-port-detail", ["intf-name"]),
+    ("Netos-poe-oper", "/poe-oper-data/poe-module", ["module"]),
+    ("Netos-process-memory-oper", "/memory-usage-processes/memory-usage-process", ["pid", "name"]),
+    ("Netos-platform-software-oper", "/platform-software/control-processes/control-process", ["fru"]),
+    ("Netos-platform-oper", "/components/component", ["cname"]),
+    ("Netos-platform-oper", "/components/component/platform-properties", ["name"]),
+    ("Netos-stack-oper", "/stack-oper-data/stack-node", ["chassis-number"]),
+    ("Netos-vlan-oper", "/vlans/vlan", ["id"]),
+    ("Netos-switchport-oper", "/switchport-oper-data/switchport-intf", ["if-name"]),
+    ("Netos-arp-oper", "/arp-data/arp-vrf", ["vrf"]),
+    ("Netos-arp-oper", "/arp-data/arp-vrf/arp-entry", ["address"]),
+    ("Netos-cdp-oper", "/cdp-neighbor-details/cdp-neighbor-detail", ["device-id"]),
+    ("Netos-lldp-oper", "/lldp-entries/lldp-intf-details", ["if-name"]),
+    ("Netos-bgp-route-oper", "/bgp-route-vrfs/bgp-route-vrf", ["vrf"]),
+    ("Netos-rib-oper", "/rib-oper-data", ["instance-name"]),
+    ("Netos-fib-oper", "/fib-oper-data/fib-ni-entry", ["instance-name"]),
+    ("Netos-vrf-oper", "/vrf-oper-data/vrf-entry", ["vrf-name"]),
+    ("Netos-ntp-oper", "/ntp-oper-data/ntp-associations", ["assoc-id"]),
+    ("Netos-macsec-oper", "/macsec-oper-data/macsec-statistics", ["if-name"]),
+    ("Netos-mka-oper", "/mka-oper-data/mka-statistics", ["if-name"]),
+    ("Netos-tcam-oper", "/tcam-details/tcam-detail", ["name"]),
+    ("Netos-dataplane-resource-oper", "/dataplane-resources/instance-list", ["asic", "table-name"]),
+    ("Netos-dataplane-resource-oper", "/dataplane-resources/shared-ftr-list", ["ftr-id"]),
+    ("Netos-mdt-oper", "/mdt-oper-data/mdt-connections", ["address", "port"]),
+    ("Netos-punt-inject-oper", "/punt-inject-oper-data/cpuq-stats", ["queue-id"]),
 ]
 
 # Seed catalog, typed leaves: (module, leaf path, YANG type, units, description).
@@ -62,6 +86,58 @@ SEED_LEAVES = [
     ("Netos-acl-oper", "/access-lists/access-list/access-list-entries/access-list-entry/match-counter", "uint64", "packets", "packets matched"),
 ]
 
+# Seed catalog, leaves that share a place, type and units: (module, path, YANG type, units, leaf names).
+SEED_LEAF_GROUPS = [
+    ("Netos-process-cpu-oper", "/cpu-usage/cpu-utilization/cpu-usage-processes/cpu-usage-process", "uint8", "percent",
+     ["five-seconds", "one-minute", "five-minutes"]),
+    ("Netos-process-memory-oper", "/memory-usage-processes/memory-usage-process", "uint64", "bytes",
+     ["allocated-memory", "freed-memory", "holding-memory"]),
+    ("Netos-platform-software-oper", "/platform-software/control-processes/control-process", "uint64", "kilobytes",
+     ["total", "used-number", "free-number"]),
+    ("Netos-platform-software-oper", "/platform-software/control-processes/control-process", "uint8", "percent",
+     ["used-percent", "free-percent", "committed-percent"]),
+    ("Netos-platform-oper", "/components/component", "uint32", "watts", ["alloc-pwr", "used-pwr"]),
+    ("Netos-platform-oper", "/components/component", "decimal64", "celsius", ["temp-instant"]),
+    ("Netos-poe-oper", "/poe-oper-data/poe-switch", "uint32", None, ["power-budget", "consumed-poe-power", "ps-a", "ps-b"]),
+    ("Netos-poe-oper", "/poe-oper-data/poe-module", "decimal64", "watts", ["available-power", "used-power", "remaining-power"]),
+    ("Netos-poe-oper", "/poe-oper-data/poe-module", "uint32", None, ["num-ports", "used-ports", "free-ports"]),
+    ("Netos-poe-oper", "/poe-oper-data/poe-port-detail", "uint32", "milliwatts", ["oper-power", "power-used"]),
+    ("Netos-stack-oper", "/stack-oper-data/stack-node", "uint32", "packets", ["sent", "received", "sent-failure"]),
+    ("Netos-stack-oper", "/stack-oper-data/stack-node", "uint32", None, ["chassis-number", "latency", "interface-mtu"]),
+    ("Netos-switchport-oper", "/switchport-oper-data/switchport-intf", "uint16", None, ["access-mode-id", "trunk-nat-mode-id"]),
+    ("Netos-arp-oper", "/arp-data/arp-vrf/arp-entry", "string", None, ["address", "hardware", "interface"]),
+    ("Netos-cdp-oper", "/cdp-neighbor-details/cdp-neighbor-detail", "string", None,
+     ["device-name", "local-intf-name", "port-id", "platform-name", "mgmt-address"]),
+    ("Netos-lldp-oper", "/lldp-entries/lldp-state-details", "uint64", "packets",
+     ["frame-in", "frame-out", "frame-error-in", "entries-aged-out"]),
+    ("Netos-dot1x-oper", "/dot1x-data/dot1x-global-stats", "uint32", "packets",
+     ["eapol-rx-start", "eapol-rx-logoff", "eapol-rx-resp", "eapol-rx-resp-id", "eapol-rx-invalid"]),
+    ("Netos-macsec-oper", "/macsec-oper-data/macsec-statistics", "uint64", "packets",
+     ["tx-encrypted-pkts", "tx-protected-pkts", "rx-badtag-pkts", "rx-nosci-pkts"]),
+    ("Netos-mka-oper", "/mka-oper-data/mka-statistics", "uint32", "packets",
+     ["mkpdu-stats-tx", "mkpdu-stats-rx", "mkpdu-stats-tx-distcak", "mkpdu-stats-rx-distcak"]),
+    ("Netos-adjacency-oper", "/adjacency-oper-data/adjacency-table", "uint32", None,
+     ["num-adjacencies", "num-complete-adjacencies", "num-incomplete-adjacencies"]),
+    ("Netos-fib-oper", "/fib-oper-data/fib-ni-entry", "uint32", None, ["num-pfx", "num-pfx-fwd", "num-pfx-non-fwd"]),
+    ("Netos-rib-oper", "/rib-oper-data", "uint32", None, ["num-entries"]),
+    ("Netos-ha-oper", "/ha-oper-data", "uint32", None, ["switchover-count", "standby-failure-count"]),
+    ("Netos-dhcp-oper", "/dhcp-oper-data/dhcpv6-relay-binding-stats", "uint32", None,
+     ["bndg-cnt", "iana-bndg-cnt", "iapd-bndg-cnt", "bulk-lq-bndg-cnt"]),
+    ("Netos-ntp-oper", "/ntp-oper-data/ntp-status-info", "uint8", None, ["stratum"]),
+    ("Netos-ntp-oper", "/ntp-oper-data/ntp-status-info", "decimal64", None, ["offset"]),
+    ("Netos-ntp-oper", "/ntp-oper-data/ntp-associations", "decimal64", None, ["delay", "jitter", "offset"]),
+    ("Netos-ntp-oper", "/ntp-oper-data/ntp-associations", "uint8", None, ["peer-reach", "peer-stratum", "poll"]),
+    ("Netos-tcam-oper", "/tcam-details/tcam-detail", "uint32", None,
+     ["tcam-entries-used", "tcam-entries-max", "hash-entries-used", "hash-entries-max"]),
+    ("Netos-dataplane-resource-oper", "/dataplane-resources/instance-list", "uint32", None,
+     ["entries-used", "max-entries", "total-entries-free"]),
+    ("Netos-dataplane-resource-oper", "/dataplane-resources/instance-list", "decimal64", "percent", ["percentage-used"]),
+    ("Netos-trustsec-oper", "/trustsec-state/cts-env-data", "uint32", None, ["device-sgt", "life-time", "total-num-servers"]),
+    ("Netos-mdt-oper", "/mdt-oper-data/mdt-system-status", "uint32", None, ["subs-max-num", "subs-valid-num"]),
+    # levels of the current interval, not running totals
+    ("Netos-punt-inject-oper", "/punt-inject-oper-data/cpuq-stats", "gauge64", "packets", ["rx-recv-cur", "rx-dropped-cur"]),
+]
+
 GAUGE_UNIT_WORDS = ["percent", "per-second", "pps", "bps", "kbps", "mbps", "gbps", "utilization",
                     "rate", "current", "level"]
 COUNTER_UNITS = ["bytes", "packets", "count", "errors", "discards"]
@@ -89,7 +165,9 @@ def seed_lists(spark: SparkSession) -> DataFrame:
 
 def seed_leaves(spark: SparkSession) -> DataFrame:
     schema = "module string, leaf_path string, data_type string, units string, description string"
-    return spark.createDataFrame(SEED_LEAVES, schema)
+    grouped = [(module, f"{path}/{name}", data_type, units, name.replace("-", " "))
+               for module, path, data_type, units, names in SEED_LEAF_GROUPS for name in names]
+    return spark.createDataFrame([*SEED_LEAVES, *grouped], schema)
 
 
 def split_path(path: Column) -> tuple[Column, Column]:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from telemetra.operators.catalog import ancestor_keys, match_lists, seed_leaves
+from telemetra.operators.catalog import ancestor_keys, match_lists, seed_leaves, seed_lists
 from telemetra.operators.convert import annotate
 from telemetra.operators.running import in_ranges
 from telemetra.plans.health import active_connections
@@ -41,6 +41,17 @@ def test_key_flags_with_and_without_a_module(spark):
     assert sorted(map(tuple, got)) == sorted([("a/b", n) for n in common] + [("m:a/b", "outer")])
 
 
+def test_numbers_of_every_module_have_a_type_and_the_class_they_are_stored_with(spark, small):
+    columns = ["yang_module", "encoding_path", "metric_name", "kind", "info_value"]
+    pts = spark.read.parquet(f"{small}/metric_points.parquet", f"{small}/device_points.parquet").select(*columns).where("info_value is null").distinct()
+    leaves = pts.select("encoding_path", F.col("kind").alias("stored"), "metric_name", F.substring_index("metric_name", ".", -1).alias("name"),
+                        F.lit("double").alias("kind"), F.col("metric_name").alias("path"))
+    got = annotate(leaves, seed_lists(spark), seed_leaves(spark)).select("yang_module", "name", "data_type", "stored", "kind").distinct().collect()
+    assert not [r for r in got if r.data_type and r.stored != r.kind]
+    typed = {r.yang_module for r in got if r.data_type}
+    assert len(typed) > 20 and {r.yang_module for r in got} - typed <= {"Netos-vlan-oper"}
+
+
 def test_a_busy_hour_is_spread_over_tasks(spark, scratch):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
