@@ -258,23 +258,32 @@ def alert_history(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("n_points"), worst.alias("worst"))
 
 
-def points_rollup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Hourly summaries of every series, stored by day; a rerun replaces the days it covers.
-
-    `out` defaults to a new folder beside the session's checkpoints.
-    """
-    out = out or fresh_folder(spark, "points-rollup")
+def hour_summaries(pts: DataFrame) -> DataFrame:
+    """One row per series and UTC hour, with the growth of counters since their previous point."""
     number = ~F.isnan("value")
-    rows = distinct_points(read_table(spark, folder, POINTS)).withColumns(
+    rows = pts.withColumns(
         {"keys_text": keys_text(), "hour": time_bucket("ts", 3600), "_counted": number & (F.col("kind") == "sum")})
-    before = F.lag("value").over(Window.partitionBy(*SERIES, "_counted").orderBy("ts", "frame_id", "ordinal"))
+    # copies of a point sit side by side in their series, so one shuffle serves all steps; the order begins
+    # with the hour, so that the rows of each summary follow each other
+    order = Window.partitionBy(*SERIES).orderBy("hour", "ts", "frame_id", "ordinal")
+    copy = (F.lag("frame_id").over(order) == F.col("frame_id")) & (F.lag("ordinal").over(order) == F.col("ordinal"))
+    before = F.last(F.when(F.col("_counted"), F.col("value")), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
     grown = F.when(F.col("_before").isNotNull() & F.col("_counted"), F.when(
         F.col("value") < F.col("_before"), F.col("value")).otherwise(F.col("value") - F.col("_before")))
     value = F.when(number, F.col("value"))
-    hours = rows.withColumn("_before", before).groupBy(*SERIES, "hour").agg(
+    rows = rows.withColumns({"_before": before, "_copy": F.coalesce(copy, F.lit(False))}).where("not _copy")
+    return rows.groupBy(*SERIES, "hour").agg(
         F.count(value).alias("n"), F.avg(value).alias("mean"), F.min(value).alias("min"), F.max(value).alias("max"),
         latest_of("value", number).alias("last"), latest_of("info_value").alias("last_text"), F.sum(grown).alias("increase"))
-    (hours.withColumn("day", F.to_date("hour")).write.mode("overwrite")
+
+
+def points_rollup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Hourly summaries of every series, stored by day; a rerun replaces the days it covers.
+
+    `out` defaults to a new folder beside the session's checkpoints.
+    """
+    out = out or fresh_folder(spark, "points-rollup")
+    (hour_summaries(read_table(spark, folder, POINTS)).withColumn("day", F.to_date("hour")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
     return spark.read.parquet(out).drop("day")
 

@@ -95,3 +95,8 @@ def test_an_empty_result_can_show_a_placeholder(spark):
     rows = spark.createDataFrame([("a", 1)], "name string, n int")
     assert or_placeholder(rows, name="none").collect() == [("a", 1)]
     assert or_placeholder(rows.where("n > 1"), name="none").collect() == [("none", None)]
+
+
+def test_hour_summaries_shuffle_the_points_once(spark, small, capsys):
+    devices.hour_summaries(spark.read.parquet(f"{small}/metric_points.parquet")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
