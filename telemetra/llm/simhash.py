@@ -120,7 +120,8 @@ def fingerprint_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         F.col("key").alias("_key"), "own", F.col("fingerprint").alias("b"))
     different = F.col("a").bitwiseXOR(F.col("b"))
     kind, far = _kind_of_link(different)
-    return left.join(right, (F.col("key") == F.col("_key")) & (F.col("a") < F.col("b"))
+    # a fingerprint has dozens of keys, which Spark's size estimate misses, so the keys must not be broadcast
+    return left.join(right.hint("merge"), (F.col("key") == F.col("_key")) & (F.col("a") < F.col("b"))
                      & (F.bit_count(different) <= max_bits)
                      & (F.shiftright("key", 40) == kind) & (F.col("own") | far)).select("a", "b")
 
