@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from telemetra.llm import golay, simhash
 
@@ -83,3 +84,8 @@ def test_groups_match_brute_force(docs):
 
 def test_empty_table(docs):
     assert simhash.near_duplicates(docs.where("false")).count() == 0
+
+
+def test_keys_of_fingerprints_are_not_broadcast(spark, capsys):
+    simhash.fingerprint_links(spark.range(10).select(F.col("id").alias("fingerprint"))).explain()
+    assert "Broadcast" not in capsys.readouterr().out
