@@ -36,6 +36,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from telemetra.functions.exprs import METRIC_PREFIX
 from telemetra.operators.catalog import COMMON_KEYS, classify, key_names, match_lists, split_path
 from telemetra.session import keep
+from telemetra.sources.frames import in_slices
 
 KEY_SCHEMA = "array<struct<key:string,value:string>>"
 
@@ -117,7 +118,7 @@ def _keying_batches(valid: Broadcast):
 
     def run(batches):
         table = valid.value
-        for batch in batches:
+        for batch in in_slices(batches):
             loff, leaves = _flat(batch.column("leaves"))
             eoff, ents = _flat(batch.column("entries"))
             coff, cands = _flat(ents.field("cands"))
