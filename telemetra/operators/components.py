@@ -3,7 +3,8 @@
 Links are rewired in rounds until every node points straight at the smallest
 node it can reach. Each round first links a node's larger neighbours to its
 smallest one, then does the same among its smaller neighbours, so a long chain
-shortens quickly and no step ever holds a whole component in one place.
+shortens quickly and no step ever holds a whole component in one place. Links
+are joined by merging sorted partitions, so none pass through the driver.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ def _rewire(links: DataFrame) -> DataFrame:
     """One round over links (u, v) with v < u; the connected sets stay the same."""
     both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    upper = (both.join(lowest, "u").where("v > u")
+    upper = (both.join(lowest.hint("merge"), "u").where("v > u")
              .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
     lowest = upper.groupBy("u").agg(F.min("v").alias("m"))
-    lower = (upper.join(lowest, "u").where("v <> m")
+    lower = (upper.join(lowest.hint("merge"), "u").where("v <> m")
              .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return lower.union(lowest.select("u", F.col("m").alias("v"))).distinct()
 
