@@ -183,7 +183,8 @@ def capture_lines_from_points(pts: DataFrame) -> DataFrame:
     Data points keep ordinal order and carry metric name, value, the info
     text as attribute 'value', and the point's keys as attributes.
     """
-    pts = pts.dropDuplicates(["frame_id", "ordinal"])
+    # one shuffle brings the points of a message together; copies are dropped where they meet
+    pts = pts.repartition("frame_id").dropDuplicates(["frame_id", "ordinal"])
     kv = F.transform("keys", lambda k: F.struct(k["key"].alias("key"),
                                                 F.struct(k["value"].alias("stringValue")).alias("value")))
     info = F.when(F.col("info_value").isNotNull(), F.array(F.struct(
@@ -219,8 +220,8 @@ def capture_lines_from_points(pts: DataFrame) -> DataFrame:
 
 
 def write_capture_jsonl(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stored points as exporter JSON lines, one per message; text files per subscription in `out` or a new shared folder."""
+    """Stored points as exporter JSON lines, one per message; gzip text files per subscription in `out` or a new shared folder."""
     from telemetra.sources.tables import points
-    lines = stage(capture_lines_from_points(points(spark, folder)), "lines")
+    lines = stage(capture_lines_from_points(points(spark, folder)), "lines", compression="zstd")
     write_lines_by_sub(lines, out or fresh_folder(spark, "capture"))
     return lines

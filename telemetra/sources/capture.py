@@ -176,5 +176,5 @@ def write_jsonl_by_sub(df: DataFrame, path: str, sub_col: str = "sub") -> None:
 
 def write_lines_by_sub(df: DataFrame, path: str, sub_col: str = "subscription_id",
                        line_col: str = "line") -> None:
-    """Write a text column as lines, one folder per subscription value."""
-    df.select(sub_col, line_col).write.mode("overwrite").partitionBy(sub_col).text(path)
+    """Write a text column as lines, one folder per subscription value, in gzip files: lines repeat most of their text."""
+    df.select(sub_col, line_col).write.mode("overwrite").partitionBy(sub_col).text(path, compression="gzip")

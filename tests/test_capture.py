@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import json
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from telemetra.plans.capture import write_capture_jsonl
 from telemetra.plans.capture import capture_lines_from_points, read_capture_points
 from telemetra.sources.capture import capture_file_lines, capture_points, skipped_lines
 
@@ -94,3 +96,10 @@ def test_files_read_in_splits_keep_their_line_numbers(spark, small, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
     assert sorted(got) == sorted((name, i, x) for name, texts in files.items() for i, x in enumerate(texts, 1))
+
+
+def test_stored_lines_are_compressed(spark, small, scratch):
+    stored = write_capture_jsonl(spark, small, f"{scratch}/lines")
+    names = [n for _, _, files in os.walk(f"{scratch}/lines") for n in files if n.startswith("part-")]
+    assert names and all(n.endswith(".txt.gz") for n in names)
+    assert spark.read.text(f"{scratch}/lines").count() == stored.count()
