@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import json
+import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from telemetra.plans.capture import write_capture_jsonl
-from telemetra.plans.capture import capture_lines_from_points, read_capture_points
+from telemetra.plans.capture import capture_lines_from_points, read_capture_points, write_capture_jsonl
 from telemetra.sources.capture import capture_file_lines, capture_points, skipped_lines
 
 
