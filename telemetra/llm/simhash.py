@@ -131,15 +131,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX
 
     Null and empty texts share fingerprint 0 and so one component. Documents with a
     null doc_id take no part. Repeated rows come out as often as they went in.
+    All joins merge sorted partitions: their tables grow with the documents, so none
+    may pass through the driver to be broadcast.
     """
     marks = stage(fingerprints(docs.where("doc_id is not null"), shingle_words, seed), "fingerprints")
     groups = stage(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "groups")
     links = fingerprint_links(groups, max_bits)
     first = lambda side: groups.select(F.col("fingerprint").alias(side), F.col("first_id").alias(f"{side}_id"))
-    found = connected_components(links.join(first("a"), "a").join(first("b"), "b"), "a_id", "b_id")
-    named = groups.join(found, F.col("first_id") == F.col("node"), "left").select(
+    found = connected_components(links.join(first("a").hint("merge"), "a").join(first("b").hint("merge"), "b"), "a_id", "b_id")
+    named = groups.join(found.hint("merge"), F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
-    return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marks.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
@@ -149,7 +151,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = MA
     """
     found = near_duplicates(docs, shingle_words, max_bits)
     extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    kept = docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    kept = docs.join(extra.hint("merge"), F.col("doc_id") == F.col("_extra"), "left_anti")
     again = found.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again"))
     repeated = kept.join(again, F.col("doc_id") == F.col("_again"), "left_semi").dropDuplicates(["doc_id"])
     return kept.join(again, F.col("doc_id") == F.col("_again"), "left_anti").unionByName(repeated)

@@ -89,3 +89,12 @@ def test_empty_table(docs):
 def test_keys_of_fingerprints_are_not_broadcast(spark, capsys):
     simhash.fingerprint_links(spark.range(10).select(F.col("id").alias("fingerprint"))).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_no_table_of_documents_is_broadcast(spark, docs, capsys, monkeypatch):
+    met = []
+    monkeypatch.setattr(simhash, "connected_components", lambda links, a, b: met.append(links) or links.select(
+        F.col(a).alias("node"), F.col(b).alias("component")))
+    simhash.near_duplicates(docs).explain()
+    met[0].explain()
+    assert "Broadcast" not in capsys.readouterr().out
