@@ -25,6 +25,10 @@ def _place(path: str | Column) -> Column:
     return F.regexp_extract(path, rf"((?:{_MERGED}/)?day=[^/]+/.*)$", 1)
 
 
+def _name(path: str) -> Column:
+    return F.substring_index(path, "day=", -1)
+
+
 def replaced_files(spark: SparkSession, table: str) -> DataFrame:
     """Files that merged ones stand for: `file`, and the `batch` that replaced it."""
     schema = "file string, batch string"
@@ -80,9 +84,11 @@ def merge_small_files(spark: SparkSession, table: str, target_bytes: int = 134_2
         if not n:
             return n_replaced
         batch = uuid.uuid4().hex
-        rows = read_compacted(spark, table, chosen).withColumn("file", _place("_metadata.file_path"))
+        # the end of a file's place is enough to tell it from others, and cheap to cut out for every row
+        rows = read_compacted(spark, table, chosen).withColumn("_name", _name("_metadata.file_path"))
+        tasks = chosen.select(_name("file").alias("_name"), "bin", (F.dense_rank().over(Window.orderBy("day", "bin")) - 1).alias("_task"))
         n_bins = chosen.select("day", "bin").distinct().count()
-        (rows.join(chosen.select("file", "bin"), "file").drop("file").withColumn("batch", F.lit(batch))
-         .repartition(n_bins, "day", "bin").write.mode("append").partitionBy("day", "batch", "bin").parquet(f"{table}/{_MERGED}"))
+        (rows.join(F.broadcast(tasks), "_name").withColumn("batch", F.lit(batch)).repartitionById(n_bins, F.col("_task"))
+         .drop("_name", "_task").write.mode("append").partitionBy("day", "batch", "bin").parquet(f"{table}/{_MERGED}"))
         chosen.select("file", F.lit(batch).alias("batch")).coalesce(1).write.mode("append").parquet(f"{table}/{_LIST}")
         n_replaced += n

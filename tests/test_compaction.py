@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -36,3 +37,12 @@ def test_each_day_keeps_at_most_one_small_file(spark, scratch):
     assert merge_small_files(spark, table, target) >= 6
     assert _rows(read_compacted(spark, table)) == _rows(rows.unionByName(more).unionByName(more))
     assert not {f.file for f in current_files(spark, table).collect()} & {f.file for f in replaced_files(spark, table).collect()}
+
+
+def test_each_merged_file_has_a_task_of_its_own(spark, scratch):
+    rows = spark.range(240).withColumn("day", F.date_add(F.lit("2026-01-01").cast("date"), (F.col("id") % 12).cast("int")))
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").partitionBy("day").parquet(f"{scratch}/table")
+    assert merge_small_files(spark, f"{scratch}/table") == 24
+    tasks = [re.search(r"/part-(\d+)", f.file)[1] for f in current_files(spark, f"{scratch}/table").collect()]
+    assert len(tasks) == len(set(tasks)) == 12 and read_compacted(spark, f"{scratch}/table").count() == 480
