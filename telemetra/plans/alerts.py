@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.exprs import CONTENT, key_value, latest_of, time_bucket
 from telemetra.operators.points import distinct_points
-from telemetra.operators.series import (SERIES, drop_repeats, with_deltas, with_previous_state,
+from telemetra.operators.series import (SERIES, deal_out, drop_repeats, with_deltas, with_previous_state,
                                         with_series)
 from telemetra.sources.tables import alert_rules, points
 
@@ -23,7 +23,7 @@ C = CONTENT
 
 def _counters(pts: DataFrame) -> DataFrame:
     """Points once, NaN dropped, with the series' keys text."""
-    return drop_repeats(with_series(pts.filter(~F.isnan("value"))))
+    return drop_repeats(deal_out(with_series(pts.filter(~F.isnan("value"))), "value"))
 
 
 def counter_rate(spark: SparkSession, folder: str, span_s: int = 60) -> DataFrame:
