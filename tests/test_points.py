@@ -1,5 +1,7 @@
 """Exact counts and summaries of points that need little memory and few shuffles."""
 
+from telemetra.operators.points import drop_copies
+from telemetra.operators.series import deal_out, with_deltas, with_series
 from telemetra.operators.points import count_points
 
 
@@ -10,3 +12,20 @@ def test_points_are_counted_once_in_rows_per_frame(spark, capsys):
     assert {r.name: r.n_points for r in counted.collect()} == {"a": 5, "b": 0}
     counted.explain()
     assert "bit_or" in capsys.readouterr().out
+
+
+def test_only_points_with_copies_are_shuffled_whole(spark, capsys):
+    rows = [(i, j, f"t{i}") for i in range(40) for j in range(3)] + [(7, 1, "t7"), (7, 1, "t7"), (None, 1, "x"), (None, 1, "x"), (5, None, "y")]
+    pts = spark.createDataFrame(rows, "frame_id long, ordinal int, info_value string")
+    once = drop_copies(pts)
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, pts.dropDuplicates(["frame_id", "ordinal"]).collect()))
+    once.explain()
+    assert "BroadcastHashJoin" in (plan := capsys.readouterr().out) and "SortMergeJoin" not in plan
+
+
+def test_tasks_of_series_hold_a_bounded_number_of_points(spark, small, capsys):
+    pts = with_series(spark.read.parquet(f"{small}/metric_points.parquet"))
+    dealt = deal_out(pts, "value", rows_per_task=100)
+    assert dealt.rdd.getNumPartitions() == pts.count() // 100 + 1 > 8
+    with_deltas(dealt).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
