@@ -139,19 +139,24 @@ def _keying_batches(valid: Broadcast):
                               if c_key[c] in names]
                         if cs:
                             ok[e_nid[e]] = (e_depth[e], cs)
+                above, keys, values = None, [], []
                 for leaf in range(loff[f], loff[f + 1]):
                     if ok:
-                        best: dict[str, tuple[int, int, str]] = {}
-                        for o in own[ooff[leaf]:ooff[leaf + 1]]:
-                            hit = ok.get(o)
-                            if hit:
-                                for key, kv, nid in hit[1]:
-                                    rank = (hit[0], nid, kv)
-                                    if key not in best or rank > best[key]:
-                                        best[key] = rank
-                        for key, rank in sorted(best.items(), key=lambda kr: (kr[0], kr[1][2])):
-                            k_key.append(key)
-                            k_val.append(rank[2])
+                        owners = own[ooff[leaf]:ooff[leaf + 1]]
+                        if owners != above:  # the leaves of one entry follow each other and have the same keys
+                            above = owners
+                            best: dict[str, tuple[int, int, str]] = {}
+                            for o in owners:
+                                hit = ok.get(o)
+                                if hit:
+                                    for key, kv, nid in hit[1]:
+                                        rank = (hit[0], nid, kv)
+                                        if key not in best or rank > best[key]:
+                                            best[key] = rank
+                            keys = sorted(best)
+                            values = [best[key][2] for key in keys]
+                        k_key += keys
+                        k_val += values
                     k_off.append(len(k_key))
             frame_of = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(loff)))
             keys = pa.ListArray.from_arrays(pa.array(k_off, pa.int32()), pa.StructArray.from_arrays(
